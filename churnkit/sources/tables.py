@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,23 +13,32 @@ def _ensure_database(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{parts[0]}`")
 
 
+def table_kind(spark: SparkSession, name: str) -> str | None:
+    """'MANAGED', 'EXTERNAL' (or another catalog type), or None when the table does not exist."""
+    if not spark.catalog.tableExists(name):
+        return None
+    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
+    return row["data_type"].strip().upper() if row is not None else None
+
+
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
     """Create or fully replace table ``name`` with the rows of ``df``; return the stored table.
 
-    The source must not read the table it replaces.  Reading the stored table
-    back also cuts the lineage of everything computed after it.
+    The new version is written to a fresh folder first and the catalog entry is
+    then pointed at it, so readers of the previous version are never disturbed,
+    the source may even read the table it replaces, and no earlier folder is
+    deleted (old versions are left to the warehouse's retention).  A managed
+    table of that name is replaced in place, the catalog's own way.
     """
     spark = df.sparkSession
     _ensure_database(spark, name)
-    try:
+    if table_kind(spark, name) == "MANAGED":
         df.write.mode("overwrite").format(fmt).saveAsTable(name)
-    except PySparkException as exc:
-        if "LOCATION_ALREADY_EXISTS" not in str(exc):
-            raise
-        # A session catalog that does not persist (the local default) forgets
-        # tables but not their folders.  Rather than delete a folder this run
-        # did not make, store the table at a fresh location of its own.
-        df.write.mode("overwrite").format(fmt).option("path", fresh_table_path(spark, name)).saveAsTable(name)
+        return spark.table(name)
+    path = fresh_table_path(spark, name)
+    df.write.format(fmt).save(path)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema)
     return spark.table(name)
 
 
