@@ -34,12 +34,16 @@ def user_platform(events: DataFrame) -> DataFrame:
     """One platform per ``user_id``: the greatest of the platforms seen for the user.
 
     This is the platform of one of the user's events (null only when all are
-    null).  The choice runs over the distinct (user, platform) pairs, which a
-    hash aggregate reduces map-side, so the string comparison touches a handful
-    of rows per user instead of every event.
+    null).  Events are first reduced to one row per (user, platform) pair by a
+    hash aggregate with a map-side partial step; only those few rows per user
+    reach the string comparison, which Spark runs as a sort-based aggregate.
+    The pair counts are referenced by the outer aggregate on purpose: without
+    that reference the optimizer folds the pair reduction into the ``max`` and
+    sorts every event row instead.
     """
-    pairs = events.select("user_id", "platform").distinct()
-    return pairs.groupBy("user_id").agg(F.max("platform").alias("platform"))
+    pairs = events.groupBy("user_id", "platform").agg(F.count(F.lit(1)).alias("_events"))
+    chosen = F.max(F.when(F.col("_events") > 0, F.col("platform")))
+    return pairs.groupBy("user_id").agg(chosen.alias("platform"))
 
 
 def event_stats(events: DataFrame) -> DataFrame:
@@ -65,7 +69,10 @@ def churn_features(users: DataFrame, orders: DataFrame, events: DataFrame,
     gives n rows.  Three day counts to ``as_of`` (UTC text, datetime, or None for
     the current time) are added; ``as_of`` changes nothing else.
     """
-    return features_from_stats(users, order_stats(orders), event_stats(events), as_of)
+    # Rows without a user id can never join; dropping them before aggregating
+    # keeps that (often large) group out of every shuffle.
+    known = F.col("user_id").isNotNull()
+    return features_from_stats(users, order_stats(orders.where(known)), event_stats(events.where(known)), as_of)
 
 
 def features_from_stats(users: DataFrame, orders_by_user: DataFrame, events_by_user: DataFrame,

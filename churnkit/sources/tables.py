@@ -17,8 +17,7 @@ def table_kind(spark: SparkSession, name: str) -> str | None:
     """'MANAGED', 'EXTERNAL' (or another catalog type), or None when the table does not exist."""
     if not spark.catalog.tableExists(name):
         return None
-    row = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").first()
-    return row["data_type"].strip().upper() if row is not None else None
+    return (spark.catalog.getTable(name).tableType or "").upper() or None
 
 
 def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
