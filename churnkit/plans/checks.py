@@ -12,7 +12,7 @@ from churnkit.sources.tables import replace_table
 
 QUARANTINE_TABLE = "quarantine_negative_totals"
 
-# Reference SQL (DuckDB) of each check over the raw tables.
+# Expected-result SQL (DuckDB) of each check over the raw tables.
 USER_ID_UNIQUE_SQL = f"""
 SELECT user_id, count(*) AS n_records FROM ({CLEAN_USERS_SQL}) u
 WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) > 1

@@ -8,7 +8,7 @@ from churnkit.operators.clean import clean_events, clean_orders, clean_users
 from churnkit.plans.inputs import read_source
 from churnkit.sources.tables import replace_table
 
-# Reference SQL (DuckDB) for the cleaned tables over the raw tables.
+# Expected-result SQL (DuckDB) for the cleaned tables over the raw tables.
 TITLE_CASE_SQL = "array_to_string(list_transform(string_split({c}, ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ')"
 
 CLEAN_USERS_SQL = f"""

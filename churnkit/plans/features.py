@@ -12,7 +12,7 @@ from churnkit.functions import as_of_sql
 from churnkit.schemas import REFERENCE_TIME
 from churnkit.sources.tables import publish_view, replace_table
 
-# Reference SQL (DuckDB) for the statistics and features over the raw tables.
+# Expected-result SQL (DuckDB) for the statistics and features over the raw tables.
 ORDER_STATS_SQL = f"""
 SELECT user_id,
        count(*) AS order_count,

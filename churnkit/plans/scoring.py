@@ -16,7 +16,7 @@ SCORING_FUNCTION = "predict_churn"
 _NUMERIC_INPUTS = [f for f in SCORING_FIELDS if f not in ("user_id", "canal", "country", "platform")]
 _CATEGORY_INPUTS = ["canal", "country", "platform"]
 
-# Reference SQL (DuckDB): the linear score from the weights table, term by term.
+# Expected-result SQL (DuckDB): the linear score from the weights table, term by term.
 _Z_SQL = " + ".join(
     ["(SELECT coalesce(sum(weight), 0) FROM churn_weights WHERE feature IS NULL)"]
     + [f"coalesce(f.{c} * (SELECT sum(weight) FROM churn_weights WHERE feature = '{c}' AND level IS NULL), 0)"

@@ -1,4 +1,4 @@
-"""Each job with reference SQL equals that SQL run by DuckDB over the same tables."""
+"""Each job with expected-result SQL equals that SQL run by DuckDB over the same tables."""
 
 import duckdb
 import pandas as pd
