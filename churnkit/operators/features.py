@@ -46,16 +46,27 @@ def user_platform(events: DataFrame) -> DataFrame:
     return pairs.groupBy("user_id").agg(chosen.alias("platform"))
 
 
-def event_stats(events: DataFrame) -> DataFrame:
-    """Per ``user_id`` of the cleaned events (null ids form one group): a platform,
-    the number of events, the number of distinct non-null sessions and the latest
-    event time.  Text times are parsed before they are compared."""
+def event_stats(events: DataFrame, null_group: bool = True) -> DataFrame:
+    """Per ``user_id`` of the cleaned events: a platform, the number of events, the
+    number of distinct non-null sessions and the latest event time.  Text times
+    are parsed before they are compared.
+
+    With ``null_group`` the rows without a user id form one more group; without
+    it they are dropped first, and the two per-user aggregates are joined on
+    ``user_id`` alone, so the join reuses their hash partitioning and needs no
+    further shuffle.
+    """
+    if not null_group:
+        events = events.where(F.col("user_id").isNotNull())
     counts = events.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("event_count"),
         F.count_distinct("session_id").alias("session_count"),
         F.max(parse_time("date")).alias("last_event"),
     )
-    platform = user_platform(events).withColumnRenamed("user_id", "_pid")
+    platform = user_platform(events)
+    if not null_group:
+        return counts.join(platform, "user_id", "left").select("user_id", *EVENT_STAT_COLUMNS)
+    platform = platform.withColumnRenamed("user_id", "_pid")
     joined = counts.join(platform, counts["user_id"].eqNullSafe(platform["_pid"]), "left")
     return joined.select("user_id", *EVENT_STAT_COLUMNS)
 
@@ -72,7 +83,7 @@ def churn_features(users: DataFrame, orders: DataFrame, events: DataFrame,
     # Rows without a user id can never join; dropping them before aggregating
     # keeps that (often large) group out of every shuffle.
     known = F.col("user_id").isNotNull()
-    return features_from_stats(users, order_stats(orders.where(known)), event_stats(events.where(known)), as_of)
+    return features_from_stats(users, order_stats(orders.where(known)), event_stats(events, null_group=False), as_of)
 
 
 def features_from_stats(users: DataFrame, orders_by_user: DataFrame, events_by_user: DataFrame,
