@@ -72,14 +72,18 @@ ORDER BY g.bin
 """
 
 # Spark SQL of the feature query over the stored cleaned tables, published as a view.
+# As in the DataFrame version, events are reduced to (user, platform) pairs by a
+# hash aggregate before the platform is chosen.
 FEATURES_VIEW_SPARK_SQL = """
 WITH os AS (
   SELECT user_id, count(1) AS order_count, CAST(sum(amount) AS BIGINT) AS total_amount,
          CAST(sum(item_count) AS BIGINT) AS total_item, max(creation_date) AS last_transaction
   FROM silver_orders WHERE user_id IS NOT NULL GROUP BY user_id),
 ep AS (
-  SELECT user_id, max(platform) AS platform
-  FROM (SELECT DISTINCT user_id, platform FROM silver_events WHERE user_id IS NOT NULL) GROUP BY user_id),
+  SELECT user_id, max(CASE WHEN n > 0 THEN platform END) AS platform
+  FROM (SELECT user_id, platform, count(1) AS n FROM silver_events WHERE user_id IS NOT NULL
+        GROUP BY user_id, platform)
+  GROUP BY user_id),
 ec AS (
   SELECT user_id, count(1) AS event_count, count(DISTINCT session_id) AS session_count,
          max(try_to_timestamp(concat(`date`, ' +0000'), 'MM-dd-yyyy HH:mm:ss Z')) AS last_event
