@@ -96,3 +96,23 @@ def test_landing_stream_equals_batch_parse(spark, scratch):
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
     assert spark.table("stream_quarantine").select("line_no").collect()[0][0] == 3
     assert landing_rejects(lines).count() == 1
+
+
+def test_line_numbers_exact_across_file_splits(spark, scratch):
+    root = _dir(scratch, "split-landing")
+    os.makedirs(f"{root}/raw_data/orders")
+    # Invented order lines for the test, long enough to span many small file splits.
+    body = [f'{{"user_id":"u{i}","id":"o{i}","amount":{i}.0}}' if i % 7 else "" for i in range(1, 400)]
+    with open(f"{root}/raw_data/orders/batch-big.json", "w") as f:
+        f.write("\n".join(body) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        stream = LandingStream(spark, root, tables={e: f"split_{e}" for e in ("users", "orders", "events")},
+                               quarantine="split_quarantine", files_table="split_files",
+                               run_dir=_dir(scratch, "split-tables"))
+        stream.run()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    got = {(r["line_no"], r["id"]) for r in spark.table("split_orders").collect()}
+    assert got == {(i, f"o{i}") for i in range(1, 400) if i % 7}
