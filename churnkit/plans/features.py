@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnkit.functions import as_of_sql
 from churnkit.operators import features as feat
-from churnkit.plans.cleaning import CLEAN_EVENTS_SQL, CLEAN_ORDERS_SQL, CLEAN_USERS_SQL
-from churnkit.plans.inputs import cleaned_inputs, read_source
 from churnkit.operators.clean import clean_events, clean_orders, clean_users
-from churnkit.functions import as_of_sql
+from churnkit.plans.cleaning import (CLEAN_EVENTS_SQL, CLEAN_ORDERS_SQL, CLEAN_USERS_SQL, build_silver_events,
+                                     build_silver_orders, build_silver_users)
+from churnkit.plans.inputs import cleaned_inputs, read_source
 from churnkit.schemas import REFERENCE_TIME
 from churnkit.sources.tables import publish_view, replace_table
 
@@ -134,7 +135,6 @@ def features_view_sql(as_of=REFERENCE_TIME) -> str:
 def publish_features_view(spark: SparkSession, data_dir: str, as_of=REFERENCE_TIME) -> DataFrame:
     """Store the cleaned tables, then publish the feature query over them as view
     ``churn_features_view``; every read of the view recomputes from the current tables."""
-    from churnkit.plans.cleaning import build_silver_events, build_silver_orders, build_silver_users
     build_silver_users(spark, data_dir)
     build_silver_orders(spark, data_dir)
     build_silver_events(spark, data_dir)
