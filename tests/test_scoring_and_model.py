@@ -92,3 +92,9 @@ def test_model_quality_and_persistence(spark, features):
 def test_exact_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(0.5, 1.0), (0.5, 0.0), (0.9, 1.0), (0.1, 0.0)], "churn_probability double, label double")
     assert ml.exact_auc(df) == pytest.approx(0.875)
+
+
+def test_holdout_evaluation_row(features):
+    row = ml.evaluate_holdout(ml.training_set(features, None), seed=4, budget_seconds=0).first()
+    assert abs(row["test_rows"] - 300) < 60
+    assert row["auc"] >= 0.6 and row["accuracy"] >= row["majority_rate"] >= 0.5
