@@ -11,7 +11,7 @@ from churnkit.operators.scoring import score_fixed
 from churnkit.plans.checks import QUARANTINE_TABLE, run_all_checks
 from churnkit.schemas import REFERENCE_TIME
 from churnkit.sources.tables import replace_table
-from churnkit.streaming.ingest import BronzeTable
+from churnkit.streaming.ingest import BronzeTable, run_together
 
 SILVER_TABLES = {"users": "silver_users", "orders": "silver_orders", "events": "silver_events"}
 CLEANERS = {"users": clean_users, "orders": clean_orders, "events": clean_events}
@@ -32,8 +32,7 @@ def rebuild_features(spark: SparkSession, silver: dict[str, DataFrame], as_of=RE
 
 def refresh_features(spark: SparkSession, bronze: dict[str, BronzeTable], as_of=REFERENCE_TIME) -> DataFrame:
     """Ingest what has landed, then rebuild the cleaned tables and the feature table."""
-    for b in bronze.values():
-        b.run()
+    run_together(list(bronze.values()))
     silver = rebuild_silver(spark, {e: b.table for e, b in bronze.items()})
     return rebuild_features(spark, silver, as_of)
 

@@ -31,22 +31,48 @@ def spread_over(df: DataFrame, files: int) -> DataFrame:
 
     Rows are range-partitioned on a hash of their values with a unique
     tie-breaker, so partitions are of near-equal size and no range is empty.
+    This costs a sampling pass over the input.
     """
     keyed = df.withColumn("_spread", F.struct(F.xxhash64(*df.columns).alias("h"),
                                               F.monotonically_increasing_id().alias("i")))
     return keyed.repartitionByRange(files, "_spread").drop("_spread")
 
 
+def hash_spread(df: DataFrame, files: int) -> DataFrame:
+    """Partition ``df`` into ``files`` partitions by a hash of each row, in a single pass."""
+    return df.repartitionById(files, F.pmod(F.xxhash64(*df.columns), F.lit(files)).cast("int"))
+
+
+def _write_exact(df: DataFrame, path: str, files: int | None, write) -> None:
+    """Write with exactly ``files`` non-empty files.
+
+    The single-pass hash layout is tried first; only when it leaves a file
+    empty (few rows per file) is the folder rewritten with the range layout.
+    """
+    if not files:
+        write(df, path)
+        return
+    write(hash_spread(df, files), path)
+    if len(list_data_files(df.sparkSession, path)) != files:
+        write(spread_over(df, files), path)
+
+
+def _json(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").json(path)
+
+
+def _csv(df: DataFrame, path: str) -> None:
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
 def write_json_folder(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write JSON lines (null fields left out), replacing the folder's content."""
-    out = spread_over(df, files) if files else df
-    out.write.mode("overwrite").json(path)
+    _write_exact(df, path, files, _json)
 
 
 def write_csv_folder(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write CSV with a header line in every file, replacing the folder's content."""
-    out = spread_over(df, files) if files else df
-    out.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    _write_exact(df, path, files, _csv)
 
 
 def read_json_folder(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
