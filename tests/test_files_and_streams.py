@@ -116,3 +116,15 @@ def test_line_numbers_exact_across_file_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     got = {(r["line_no"], r["id"]) for r in spark.table("split_orders").collect()}
     assert got == {(i, f"o{i}") for i in range(1, 400) if i % 7}
+
+
+def test_backlog_drained_in_capped_batches(spark, scratch):
+    events = spark.createDataFrame(EVENTS, EVENTS_RAW)
+    folder = _dir(scratch, "landing-capped")
+    for _ in range(3):
+        _land(events, folder)
+    bronze = BronzeTable(spark, "events", folder, "bronze_capped", max_files_per_trigger=1,
+                         run_dir=_dir(scratch, "bronze-capped"))
+    assert bronze.run().count() == 12
+    commits = [n for n in os.listdir(f"{bronze.checkpoint}/commits") if not n.startswith(".")]
+    assert len(commits) == 3
