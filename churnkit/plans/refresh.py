@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,11 +20,15 @@ CLEANERS = {"users": clean_users, "orders": clean_orders, "events": clean_events
 
 
 def rebuild_silver(spark: SparkSession, bronze_tables: dict[str, str]) -> dict[str, DataFrame]:
-    """Replace the cleaned tables from the current bronze tables."""
-    return {
-        entity: replace_table(CLEANERS[entity](spark.table(bronze_tables[entity])), SILVER_TABLES[entity])
-        for entity in ("users", "orders", "events")
-    }
+    """Replace the cleaned tables from the current bronze tables (three concurrent jobs)."""
+    entities = ("users", "orders", "events")
+    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+        futures = {
+            entity: pool.submit(replace_table, CLEANERS[entity](spark.table(bronze_tables[entity])),
+                                SILVER_TABLES[entity])
+            for entity in entities
+        }
+        return {entity: future.result() for entity, future in futures.items()}
 
 
 def rebuild_features(spark: SparkSession, silver: dict[str, DataFrame], as_of=REFERENCE_TIME) -> DataFrame:

@@ -7,6 +7,8 @@ under the raw schema equals the table that was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,16 +101,18 @@ def write_raw_folders(tables: dict[str, DataFrame], root: str,
                       file_counts: dict[str, int] = RAW_FILE_COUNTS) -> dict[str, str]:
     """Write users and orders as JSON lines and events as CSV under ``root/<entity>``.
 
-    Returns the folder of each entity.  Each folder's earlier content is replaced.
+    The folders are written by concurrent jobs.  Returns the folder of each
+    entity.  Each folder's earlier content is replaced.
     """
-    folders = {}
-    for entity, df in tables.items():
-        folder = f"{root.rstrip('/')}/{entity}"
-        if RAW_FORMATS[entity] == "json":
-            write_json_folder(df, folder, file_counts.get(entity))
-        else:
-            write_csv_folder(df, folder, file_counts.get(entity))
-        folders[entity] = folder
+    folders = {entity: f"{root.rstrip('/')}/{entity}" for entity in tables}
+
+    def write(entity: str) -> None:
+        writer = write_json_folder if RAW_FORMATS[entity] == "json" else write_csv_folder
+        writer(tables[entity], folders[entity], file_counts.get(entity))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        for future in [pool.submit(write, entity) for entity in tables]:
+            future.result()
     return folders
 
 
