@@ -18,7 +18,7 @@ from churnkit.operators.features import user_platform
 from churnkit.operators.rows import number_copies
 
 # Demo layout: 133 old accounts plus cohorts i = 1..23 of 2000 + 200 i sign-ups,
-# cohort i starting 30 (24 - i) days before the reference time.
+# cohort i starting 30 (23 + 1 - i) days before the reference time.
 OLD_USERS = 133
 COHORTS = 23
 COHORT_BASE = 2000
@@ -108,7 +108,7 @@ def synth_users(spark: SparkSession, seed: int = 0, as_of=None, cohorts: int = C
     cohort = expr.otherwise(F.lit(cohorts))
     ref = as_of_seconds(as_of)
     ref_day = F.floor(ref / DAY)
-    cohort_day = ref_day - 30 * (24 - F.col("_cohort")) + F.floor(uniform(seed, "signup", key) * 30)
+    cohort_day = ref_day - 30 * (cohorts + 1 - F.col("_cohort")) + F.floor(uniform(seed, "signup", key) * 30)
     old_lo = int(math.floor(as_of_epoch(OLD_START) / DAY))
     old_hi = int(math.floor(as_of_epoch(OLD_END) / DAY))
     old_day = F.lit(old_lo) + F.floor(uniform(seed, "signup-old", key) * (old_hi - old_lo + 1))
