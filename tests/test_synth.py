@@ -51,3 +51,14 @@ def test_row_function_per_row(spark):
     assert out == {"a": "A", None: None, "bcd": "BCD"}
     n = apply_row_function(df, None, lambda: "x", random=True).where("value = 'x'").count()
     assert n == 3
+
+
+def test_signup_days_follow_cohort_windows(spark):
+    users = synth.synth_users(spark, seed=8, as_of="2026-03-31 12:00:00")
+    days = users.select(F.to_date(F.col("creation_date"), "MM-dd-yyyy HH:mm:ss").alias("d"), "_key")
+    recent = days.where(F.col("_key") >= synth.OLD_USERS)
+    lo, hi = recent.agg(F.min("d"), F.max("d")).first()
+    assert str(lo) >= "2024-05-10" and str(hi) <= "2026-03-30"
+    old = days.where(F.col("_key") < synth.OLD_USERS).agg(F.min("d"), F.max("d")).first()
+    assert str(old[0]) >= "2012-01-01" and str(old[1]) <= "2015-12-31"
+    assert users.where(~F.col("creation_date").endswith("00:00:00")).count() == 0
