@@ -168,15 +168,18 @@ def order_count_histogram(orders_by_user: DataFrame, bins: int = 30) -> DataFram
     return count_histogram(values, "order_count", bins)
 
 
-def session_count_approx(events: DataFrame, relative_error: float = 0.05) -> DataFrame:
-    """Per user, an estimate of the distinct non-null sessions (HyperLogLog++) and
-    the exact event count.
-
-    The estimate needs one small fixed-size sketch per user and a single
-    hash aggregate, where the exact distinct count needs a second shuffle of
-    every (user, session) pair.
+def session_count_approx(events: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Per user, an estimate of the distinct non-null sessions and the exact event count.
+
+    The estimate is a DataSketches HLL sketch per user (``2**lg_config_k``
+    buckets; about 1.6% relative standard error at the default).  Small groups
+    are held as exact hash coupons until they grow, so a user with a handful of
+    sessions is counted exactly, and every sketch stays bounded in size.  The
+    sketches merge map-side and need one shuffle, where the exact distinct count
+    needs a second shuffle of every (user, session) pair.
     """
     return events.groupBy("user_id").agg(
-        F.approx_count_distinct("session_id", relative_error).cast("bigint").alias("sessions_approx"),
+        F.round(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_config_k))).cast("bigint")
+        .alias("sessions_approx"),
         F.count(F.lit(1)).alias("event_count"),
     )

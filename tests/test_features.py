@@ -129,3 +129,16 @@ def test_session_estimate_small_groups_exact(spark):
     _, _, events = frames(spark)
     got = {r["user_id"]: r["sessions_approx"] for r in session_count_approx(events).collect()}
     assert got["u1"] == 1 and got["u2"] == 0
+
+
+def test_session_estimates_within_bound(spark, test_data):
+    from pyspark.sql import functions as F
+
+    events = spark.read.parquet(f"{test_data}/sf0.1/app_events.parquet")
+    approx = session_count_approx(events)
+    exact = event_stats(events).select(F.col("user_id").alias("uid"), "session_count")
+    joined = approx.join(exact, approx["user_id"].eqNullSafe(exact["uid"]))
+    worst = joined.agg(F.max(F.abs(F.col("sessions_approx") - F.col("session_count"))
+                             / F.greatest(F.col("session_count"), F.lit(1)))).first()[0]
+    assert worst <= 0.2
+    assert joined.where((F.col("session_count") <= 1) & (F.col("sessions_approx") != F.col("session_count"))).count() == 0
