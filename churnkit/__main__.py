@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 
-from churnkit.plans import (checks, cleaning, events, features, functions, generation, landing, modeling,
+from churnkit.plans import (checks, cleaning, events, features, generation, landing, modeling, page_tags,
                             raw_files, scoring)
 from churnkit.session import build_session
 
@@ -44,7 +44,7 @@ JOBS = {
     "generate-events": generation.generate_events,
     "label-churn": generation.label_churn,
     "generate-raw-data": generation.generate_raw_data,
-    "page-sections": functions.tag_page_sections,
+    "page-sections": page_tags.tag_page_sections,
 }
 
 
