@@ -98,3 +98,14 @@ def test_holdout_evaluation_row(features):
     row = ml.evaluate_holdout(ml.training_set(features, None), seed=4, budget_seconds=0).first()
     assert abs(row["test_rows"] - 300) < 60
     assert row["auc"] >= 0.6 and row["accuracy"] >= row["majority_rate"] >= 0.5
+
+
+def test_capped_training_set_equals_full_ordering(features):
+    from churnkit.functions import uniform
+
+    kept = features.drop(*[c for c in ml.NON_TRAINING_COLUMNS if c in features.columns])
+    rank = uniform(0, "training-rows", *[F.col(c) for c in kept.columns])
+    brute = kept.orderBy(rank, *kept.columns).limit(250)
+    got = ml.training_set(features, 250)
+    assert got.count() == 250
+    assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
