@@ -128,3 +128,20 @@ def test_backlog_drained_in_capped_batches(spark, scratch):
     assert bronze.run().count() == 12
     commits = [n for n in os.listdir(f"{bronze.checkpoint}/commits") if not n.startswith(".")]
     assert len(commits) == 3
+
+
+def test_late_file_with_old_timestamp_is_taken(spark, scratch):
+    import time
+
+    events = spark.createDataFrame(EVENTS, EVENTS_RAW)
+    folder = _dir(scratch, "landing-late")
+    _land(events.limit(1), folder)
+    bronze = BronzeTable(spark, "events", folder, "bronze_late", run_dir=_dir(scratch, "bronze-late"))
+    assert bronze.run().count() == 1
+    # An invented late delivery whose file keeps a timestamp from 400 days ago.
+    target = os.path.join(folder, "late-delivery.csv")
+    with open(target, "w", encoding="utf-8") as handle:
+        handle.write(",".join(EVENTS_RAW.names) + "\n" + "u9,e9,ios,03-01-2026 00:00:00,view,s9,https://x/p\n")
+    stamp = time.time() - 400 * 86400
+    os.utime(target, (stamp, stamp))
+    assert bronze.run().count() == 2
