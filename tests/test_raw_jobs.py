@@ -25,3 +25,12 @@ def test_inferred_schemas(spark, test_data):
     assert by_entity["users"] == USERS_INFERRED
     assert by_entity["orders"] == ORDERS_INFERRED
     assert by_entity["events"] == [(c, "string") for c in EVENTS_HEADER]
+
+
+def test_command_line_runs_a_job(spark, test_data, capsys):
+    from churnkit.__main__ import JOBS, main
+
+    assert "churn-features" in JOBS and len(JOBS) == 32
+    main(["order-histogram", f"{test_data}/sf0.001", "--rows", "3"])
+    out = capsys.readouterr().out
+    assert "bin" in out and "users" in out
