@@ -33,19 +33,20 @@ def build_session(master: str | None = None, app_name: str = "churnkit",
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job files.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session names
-    none is a folder under the table warehouse (which every executor can reach,
-    since tables are written there) chosen and set as the checkpoint folder.
+    It is the cluster's ``spark.checkpoint.dir``, or the folder given to
+    ``SparkContext.setCheckpointDir``.  Only when the session names neither is a
+    folder under the table warehouse (which every executor can reach, since
+    tables are written there) chosen and made the checkpoint folder.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_churnkit_work"
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        current = spark.sparkContext.getCheckpointDir()
+        if current:
+            # The context keeps its checkpoints in a per-application subfolder.
+            root = current.rstrip("/").rsplit("/", 1)[0]
+        else:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_churnkit_work"
+            spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
