@@ -7,15 +7,33 @@ Spark neither merges two calls nor re-evaluates one inconsistently.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SHIPPED_ELSEWHERE = ("builtins", "pandas", "numpy", "pyarrow", "pyspark")
+
+
+def _ship_by_value(fn: Callable) -> None:
+    """Send this module and the module of ``fn`` to the Python workers by value.
+
+    Then a caller's function runs on executors where neither this library nor
+    the caller's own module is installed.
+    """
+    for name in {__name__, getattr(fn, "__module__", None)}:
+        module = sys.modules.get(name) if name else None
+        if module is None or name == "__main__" or name.split(".")[0] in _SHIPPED_ELSEWHERE:
+            continue
+        cloudpickle.register_pickle_by_value(module)
+
 
 def row_function(fn: Callable, random: bool = False, takes_value: bool = True):
     """Wrap ``fn`` (value -> text, or no argument -> text) as a vectorised string UDF."""
+    _ship_by_value(fn)
     if takes_value:
         def run(values: pd.Series) -> pd.Series:
             out = [fn(None if (v is None or (isinstance(v, float) and v != v)) else v) for v in values]
