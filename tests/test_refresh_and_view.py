@@ -49,3 +49,13 @@ def test_view_reads_current_tables(spark):
     more = EVENTS + [("u2", "e3", "android", "03-12-2026 10:00:00", "log", None, "https://x/r")]
     replace_table(clean_events(spark.createDataFrame(more, EVENTS_RAW)), "silver_events")
     assert sorted(r["user_id"] for r in spark.table("features_view_test").collect()) == ["u1", "u2"]
+
+
+def test_replace_keeps_previous_version_readable(spark):
+    first = replace_table(spark.createDataFrame([(1,), (2,)], "n int"), "versioned_test")
+    old_rows = first.collect()
+    second = replace_table(spark.createDataFrame([(3,)], "n int"), "versioned_test")
+    assert [r["n"] for r in second.collect()] == [3]
+    assert sorted(r["n"] for r in first.collect()) == sorted(r["n"] for r in old_rows) == [1, 2]
+    replace_table(spark.table("versioned_test").selectExpr("n + 1 AS n"), "versioned_test")
+    assert [r["n"] for r in spark.table("versioned_test").collect()] == [4]
