@@ -1,0 +1,42 @@
+"""Connected components of large graphs."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from churnkit.session import work_root
+
+
+def connect(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, its least reachable node, for every node of ``edges`` (``a``, ``b``).
+
+    Each round hangs every node's larger neighbours on its least one, then the
+    smaller ones, until the edges are stars around the least nodes; the number
+    of rounds grows with the logarithm of the graph.  No node's neighbours are
+    gathered, so a node may have any number of them.  Loops are ignored.
+    """
+    spark = edges.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+    def hang(pairs: DataFrame) -> DataFrame:
+        """Join ``b`` of all pairs, and ``a`` itself, to the least ``b`` of that ``a``."""
+        least = pairs.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+        return pairs.join(least, "a")
+
+    edges, state = ordered(edges).checkpoint(), None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = ordered(hang(both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        small = hang(large)
+        small = small.select("b", "least").union(small.select("a", "least")).toDF("a", "b")
+        edges = ordered(small).checkpoint()
+        new = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
+        if new == state:
+            break
+        state = new
+    return edges.union(edges.select("b", "b").distinct()).toDF("node", "component")
