@@ -239,14 +239,16 @@ def link_candidates(sets: DataFrame, work_dir: str) -> DataFrame:
         return links
     found = connect(links).withColumnRenamed("component", "part")
     large = large.join(found, F.col("doc_id") == F.col("node"), "left").withColumn("part", F.coalesce("part", "doc_id")).drop("node")
-    main = (large.groupBy("component", "part").count().groupBy("component")
+    # What is known of a family is repeated for each of its blocks, so that joining it keeps a large family spread.
+    by_block = lambda table: table.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    main = (large.groupBy("component", "part", "blocks").count().groupBy("component", "blocks")
             .agg(F.max_by("part", F.struct("count", "part")).alias("main")))
-    left = large.join(main, "component").where("part != main").drop("main")
-    pieces = left.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("pieces"))
+    left = large.join(by_block(main), ["component", "block"]).where("part != main").drop("main")
+    pieces = by_block(left.groupBy("component", "blocks").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("pieces")))
     columns = ["component", "block", "piece", "doc_id", "n", "prefix", "tokens"]
-    left = (left.join(pieces, "component").withColumn("piece", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("pieces")).cast("int"))
+    left = (left.join(pieces, ["component", "block"]).withColumn("piece", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("pieces")).cast("int"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    rest = large.join(pieces, "component").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    rest = large.join(pieces, ["component", "block"]).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
     again = rest.select(*columns).unionByName(left.select(*columns)).dropDuplicates(["component", "block", "piece", "doc_id"])
     return links.unionByName(link_blocks(again, ["component", "block", "piece"]))
 
