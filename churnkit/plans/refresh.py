@@ -16,6 +16,7 @@ from churnkit.sources.tables import replace_table
 from churnkit.streaming.ingest import BronzeTable, run_together
 
 SILVER_TABLES = {"users": "silver_users", "orders": "silver_orders", "events": "silver_events"}
+CHECK_REPORT_TABLE = "data_check_report"
 CLEANERS = {"users": clean_users, "orders": clean_orders, "events": clean_events}
 
 
@@ -48,11 +49,11 @@ def refresh_all(spark: SparkSession, bronze: dict[str, BronzeTable], weights: Da
     """Ingest, clean, build features, run the checks with quarantine, and store predictions.
 
     Returns one row per stored table with its row count.  A failing check is
-    reported in the check summary and never stops the refresh.
+    reported in table ``data_check_report`` and never stops the refresh.
     """
     features = refresh_features(spark, bronze, as_of)
     silver = {e: spark.table(t) for e, t in SILVER_TABLES.items()}
-    run_all_checks(silver["users"], silver["orders"]).collect()
+    replace_table(run_all_checks(silver["users"], silver["orders"]), CHECK_REPORT_TABLE)
     replace_table(score_fixed(features, weights), "churn_predictions")
     names = [b.table for b in bronze.values()] + list(SILVER_TABLES.values()) + [
         "churn_features", QUARANTINE_TABLE, "churn_predictions"]

@@ -21,6 +21,8 @@ def build_session(master: str | None = None, app_name: str = "churnkit",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Sketches per user stay hash-aggregated with thousands of users in a task.
+        "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -63,6 +65,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     jvm = spark.sparkContext._jvm

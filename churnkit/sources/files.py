@@ -22,7 +22,8 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {"header": "true", "enforceSchema": "false"}
+# A field may hold line breaks, so a file is read as a whole; many files keep the reading parallel.
+CSV_READ_OPTIONS = {"header": "true", "enforceSchema": "false", "multiLine": "true"}
 
 RAW_FILE_COUNTS = {"users": 100, "orders": 10, "events": 20}
 RAW_FORMATS = {"users": "json", "orders": "json", "events": "csv"}
@@ -40,23 +41,9 @@ def spread_over(df: DataFrame, files: int) -> DataFrame:
     return keyed.repartitionByRange(files, "_spread").drop("_spread")
 
 
-def hash_spread(df: DataFrame, files: int) -> DataFrame:
-    """Partition ``df`` into ``files`` partitions by a hash of each row, in a single pass."""
-    return df.repartitionById(files, F.pmod(F.xxhash64(*df.columns), F.lit(files)).cast("int"))
-
-
 def _write_exact(df: DataFrame, path: str, files: int | None, write) -> None:
-    """Write with exactly ``files`` non-empty files.
-
-    The single-pass hash layout is tried first; only when it leaves a file
-    empty (few rows per file) is the folder rewritten with the range layout.
-    """
-    if not files:
-        write(df, path)
-        return
-    write(hash_spread(df, files), path)
-    if len(list_data_files(df.sparkSession, path)) != files:
-        write(spread_over(df, files), path)
+    """Write with exactly ``files`` non-empty files."""
+    write(spread_over(df, files) if files else df, path)
 
 
 def _json(df: DataFrame, path: str) -> None:

@@ -13,6 +13,11 @@ def _ensure_database(spark: SparkSession, name: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{parts[0]}`")
 
 
+def quoted(name: str) -> str:
+    """A table name for SQL text, each part of ``schema.table`` quoted by itself."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
 def table_kind(spark: SparkSession, name: str) -> str | None:
     """'MANAGED', 'EXTERNAL' (or another catalog type), or None when the table does not exist."""
     if not spark.catalog.tableExists(name):

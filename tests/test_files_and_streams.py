@@ -1,11 +1,12 @@
 """Raw folders round-trip exactly; bronze streams add each file once and survive restarts."""
 
 import os
+import pathlib
 import uuid
 
 from churnkit.schemas import EVENTS_RAW, USERS_RAW
 from churnkit.session import list_data_files
-from churnkit.sources.files import read_raw_folder, write_csv_folder, write_json_folder
+from churnkit.sources.files import read_csv_folder, read_raw_folder, write_csv_folder, write_json_folder
 from churnkit.streaming.ingest import BronzeTable
 from churnkit.streaming.landing_stream import LandingStream
 from churnkit.sources.landing import landing_records, landing_rejects
@@ -145,3 +146,51 @@ def test_late_file_with_old_timestamp_is_taken(spark, scratch):
     stamp = time.time() - 400 * 86400
     os.utime(target, (stamp, stamp))
     assert bronze.run().count() == 2
+
+
+def _land_users(spark, folder, rows):
+    """Add one file of invented users to a landing folder."""
+    spark.createDataFrame(rows, "id string, firstname string").coalesce(1).write.mode("append").json(folder)
+
+
+def test_restarted_bronze_table_resumes_and_resets(spark, scratch):
+    folder, run = f"{scratch}/restart/users", f"{scratch}/restart/run"
+    spark.sql("CREATE DATABASE IF NOT EXISTS shop")
+    open_again = lambda: BronzeTable(spark, "users", folder, "shop.bronze_restart", run_dir=run)
+    ids = lambda table: sorted(r["id"] for r in table.select("id").collect())
+    _land_users(spark, folder, [("u1", "a"), ("u2", "b")])
+    assert ids(open_again().run()) == ["u1", "u2"]
+    assert ids(open_again().run()) == ["u1", "u2"]
+    _land_users(spark, folder, [("u3", "c")])
+    # A file that keeps a very old time is still a new file.
+    newest = max(pathlib.Path(folder).glob("*.json"), key=lambda f: f.stat().st_mtime)
+    os.utime(newest, (1, 1))
+    bronze = open_again()
+    assert ids(bronze.run()) == ["u1", "u2", "u3"]
+    bronze.reset()
+    assert ids(open_again().run()) == ["u1", "u2", "u3"]
+    again = open_again()
+    again.reset()
+    assert ids(again.run()) == ["u1", "u2", "u3"]
+
+
+def test_restarted_landing_stream_keeps_its_rows(spark, scratch):
+    root, run = pathlib.Path(scratch, "landed"), f"{scratch}/landed-tables"
+    tables = {e: f"restarted_{e}" for e in ("users", "orders", "events")}
+    start = lambda: LandingStream(spark, str(root), tables, "restarted_quarantine", "restarted_files", run_dir=run)
+    ids = lambda: sorted(r["id"] for r in spark.table("restarted_users").collect())
+    (root / "raw_data/users").mkdir(parents=True)
+    (root / "raw_data/users/a.json").write_text('{"id":"u1"}\n{"id":"u2"}\n')
+    start().run()
+    stream = start()
+    assert ids() == ["u1", "u2"]
+    (root / "raw_data/users/b.json").write_text('{"id":"u3"}\n{"id":\n')
+    stream.run()
+    assert ids() == ["u1", "u2", "u3"] and spark.table("restarted_quarantine").count() == 1
+
+
+def test_line_breaks_in_events_survive(spark, scratch):
+    row = ("u\n1", "e\r1", "i\r\nos", "d", 'a"b', "s,1", "https://x.example/p")
+    events = spark.createDataFrame([row], EVENTS_RAW)
+    write_csv_folder(events, f"{scratch}/breaks", 1)
+    assert [tuple(r) for r in read_csv_folder(spark, f"{scratch}/breaks", EVENTS_RAW).collect()] == [row]
