@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 CHUNK_TEXTS = 1 << 16
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -75,7 +75,7 @@ class Texts:
 
 
 def read_texts(column: pa.Array, lower: bool = False) -> Iterator[Texts]:
-    """The column's texts in chunks of a few MB, a longer text alone; null is empty."""
+    """The column's texts in chunks of about 1 MB, a longer text alone; null is empty."""
     column = column.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
