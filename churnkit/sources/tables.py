@@ -67,6 +67,13 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     return spark.table(name)
 
 
+def publish_shared_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
+    """Publish a SQL query over stored tables as view ``schema.name`` for all sessions of the catalog."""
+    _ensure_database(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {sql}")
+    return spark.table(name)
+
+
 def load_seed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Load a lookup CSV with a header as table ``name``, typing columns from their text."""
     seed = spark.read.csv(path, header=True, inferSchema=True)

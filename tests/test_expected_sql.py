@@ -1,10 +1,13 @@
 """Each job with expected-result SQL equals that SQL run by DuckDB over the same tables."""
 
+from datetime import date
+
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
-from churnkit.plans import checks, cleaning, events, features, modeling, scoring
+from churnkit.plans import checks, cleaning, cohorts, events, features, history, modeling, monitoring, scoring
 
 CASES = {
     "clean_users": (cleaning.build_silver_users, cleaning.CLEAN_USERS_SQL),
@@ -28,8 +31,15 @@ CASES = {
     "score_function": (scoring.score_through_sql_function, scoring.CHURN_SCORE_FUNCTION_SQL),
     "url_rewrite": (events.rewrite_event_hosts, events.URL_HOST_REWRITE_SQL),
     "training_set": (modeling.select_training_rows, modeling.TRAINING_SET_SQL),
+    "order_attribution": (history.attribute_orders, history.ORDER_ATTRIBUTION_SQL),
+    "feature_history": (history.build_feature_history, history.FEATURE_HISTORY_SQL),
+    "prediction_drift": (monitoring.compare_predictions, monitoring.PREDICTION_DRIFT_SQL),
+    "input_drift": (monitoring.compare_inputs, monitoring.INPUT_DRIFT_SQL),
+    "prediction_outcomes": (monitoring.compare_outcomes, monitoring.PREDICTION_OUTCOMES_SQL),
+    "campaign_emails": (monitoring.list_campaign_emails, monitoring.CAMPAIGN_EMAILS_SQL),
+    "cohort_report": (cohorts.publish_cohort_report, cohorts.COHORT_REPORT_SQL),
 }
-TABLES = ["shop_users", "shop_orders", "app_events", "churn_weights"]
+TABLES = ["shop_users", "shop_orders", "app_events", "churn_weights", "churn_predictions_feb", "churn_predictions_mar"]
 
 
 def normalize(pdf):
@@ -39,6 +49,10 @@ def normalize(pdf):
         for v in rec:
             if v is None or v is pd.NaT or v is pd.NA or (isinstance(v, float) and v != v):
                 row.append(None)
+            elif isinstance(v, (list, np.ndarray)):
+                row.append(list(v))
+            elif type(v) is date:
+                row.append(str(pd.Timestamp(v)))
             elif isinstance(v, pd.Timestamp):
                 row.append(str(v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v))
             elif hasattr(v, "item") or isinstance(v, (int, float)) and not isinstance(v, bool):
