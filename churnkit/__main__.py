@@ -8,8 +8,8 @@ from __future__ import annotations
 
 import argparse
 
-from churnkit.plans import (checks, cleaning, events, features, generation, landing, modeling, page_tags,
-                            raw_files, scoring)
+from churnkit.plans import (checks, cleaning, cohorts, events, features, generation, history, landing, modeling,
+                            monitoring, page_tags, raw_files, scoring)
 from churnkit.session import build_session
 
 JOBS = {
@@ -45,6 +45,13 @@ JOBS = {
     "label-churn": generation.label_churn,
     "generate-raw-data": generation.generate_raw_data,
     "page-sections": page_tags.tag_page_sections,
+    "order-attribution": history.attribute_orders,
+    "feature-history": history.build_feature_history,
+    "prediction-drift": monitoring.compare_predictions,
+    "input-drift": monitoring.compare_inputs,
+    "prediction-outcomes": monitoring.compare_outcomes,
+    "campaign-emails": monitoring.list_campaign_emails,
+    "cohort-report": cohorts.publish_cohort_report,
 }
 
 
