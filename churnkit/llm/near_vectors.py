@@ -31,7 +31,7 @@ def to_units(vectors: DataFrame) -> DataFrame:
     """``vec_id``, ``space`` and the unit vector in double precision, where there is one.
 
     Only vectors of one label and one length share a space.  Null and zero
-    vectors, those with a null or non-finite component, and those without a label are left out.
+    vectors, those with a null or non-finite component, and those without a label or an id are left out.
     """
     def scale(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,7 +45,7 @@ def to_units(vectors: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["vec_id"], batch["space"], pa.array(found, pa.binary())], names=["vec_id", "space", "unit"])
 
     space = F.concat_ws(":", F.col("label").cast("string"), F.size("embedding"))
-    return (vectors.where("label is not null").dropDuplicates(["vec_id"]).select("vec_id", space.alias("space"), "embedding")
+    return (vectors.where("label is not null and vec_id is not null").select("vec_id", space.alias("space"), "embedding").dropDuplicates(["vec_id"])
             .mapInArrow(scale, "vec_id bigint, space string, unit binary").where("unit is not null"))
 
 
@@ -204,4 +204,4 @@ def link_near_vectors(vectors: DataFrame, work_dir: str, least: float = 0.98, ke
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate components of all embeddings; the smallest id of each is kept."""
     linked = link_near_vectors(read_source(spark, data_dir, "embeddings"), new_run_dir(spark, "near-vectors"))
-    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

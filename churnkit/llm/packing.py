@@ -59,7 +59,7 @@ def pack_documents(docs: DataFrame, size: Column, cluster: Column, work_dir: str
     Returns one row per piece: ``sequence_id``, ``doc_id``, ``piece``,
     ``first_word``, ``source``, ``cluster`` and ``length`` (words, with the end mark in
     the last piece).  Pieces of a duplicate cluster
-    never share a sequence, nor do repeated rows.  Null sources are one source, a
+    never share a sequence, nor do repeated rows.  Ids may be missing.  Null sources are one source, a
     document without words still has its end mark, and an empty table gives an empty result.
 
     Pieces are spread over blocks by hash, each packed by itself, so the number
@@ -83,7 +83,7 @@ def pack_documents(docs: DataFrame, size: Column, cluster: Column, work_dir: str
         table = table.append_column("bin", pa.array(bins, pa.int32()))
         return table.select([column.split()[0] for column in schema.split(", ")])
 
-    block = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(blocks)).cast("int")
+    block = F.pmod(F.xxhash64("doc_id", "cluster", F.lit(seed)), F.lit(blocks)).cast("int")
     packed = (rests.withColumn("block", block).select("block", "doc_id", "piece", "first_word", "length", "source", "cluster")
               .groupBy("block").applyInArrow(pack, schema)
               .withColumn("sequence_id", F.concat_ws("-", F.lit("p"), "block", "bin")))

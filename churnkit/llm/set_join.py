@@ -23,6 +23,7 @@ from churnkit.session import new_run_dir
 
 SHINGLE_WORDS = 5
 BLOCK_SETS = 128
+NO_ID = -(1 << 63)
 ROWS = "range int, chunk bigint, kind int, a binary, b binary, c binary"
 SETS = "doc_id bigint, n bigint, prefix int, tokens binary"
 
@@ -63,7 +64,7 @@ def deal_shingles(docs: DataFrame, n_ranges: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in read_texts(batch["text"], lower=True):
-                ids = batch["doc_id"].slice(texts.first, len(texts.offsets) - 1).to_numpy()
+                ids = batch["doc_id"].slice(texts.first, len(texts.offsets) - 1).fill_null(NO_ID).to_numpy()
                 owner, hashes = shingle(texts)
                 n = np.bincount(owner, minlength=len(ids))
                 ends = np.cumsum(n)
@@ -72,9 +73,10 @@ def deal_shingles(docs: DataFrame, n_ranges: int) -> DataFrame:
                     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
                     digests.append(total[ends] - total[ends - n])
                 digest = np.stack(digests, axis=1)
-                _, firsts = np.unique(digest, axis=0, return_index=True)
+                named = np.flatnonzero(ids != NO_ID)
+                _, firsts = np.unique(digest[named], axis=0, return_index=True)
                 sends = np.zeros(len(ids), bool)
-                sends[firsts] = True
+                sends[named[firsts]] = True
                 chunk = int(mix(np.array([len(ids), *ids.view(np.uint64)], np.uint64)).sum(dtype=np.uint64).view(np.int64))
                 yield from _table(ROWS, [-1 - chunk % n_ranges], [chunk], [0], [ids.tobytes()], [n.astype(np.int64).tobytes()],
                                   [digest.tobytes()]).to_batches()
@@ -259,6 +261,9 @@ def join_similar(docs: DataFrame, work_dir: str) -> DataFrame:
     ``component_id`` is the smallest id that similar pairs connect the document
     with.  Upper and lower case A to Z are equal.  A text without words, or a
     missing one, is linked with nothing; repeated rows are linked with each other.
+    Rows that share an id count as one document with several texts.  A row without
+    an id links nothing: its ``component_id`` is that of documents with the
+    same set, or null.
     """
     spark = docs.sparkSession
     n_ranges = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 << 16)
@@ -274,7 +279,8 @@ def join_similar(docs: DataFrame, work_dir: str) -> DataFrame:
 
     listed = shared.where("kind = 0").mapInArrow(list_docs, "doc_id bigint, n bigint, d1 bigint, d2 bigint")
     # Documents with equal sets are one class, named by its smallest id.
-    classes = listed.where("n > 0").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("class_id"))
+    listed = listed.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+    classes = listed.where("n > 0 and doc_id is not null").groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("class_id"))
     listed = (listed.join(classes, ["n", "d1", "d2"], "left")
               .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("class_id", "doc_id").alias("class_id")))
     listed.write.parquet(f"{work_dir}/classes")
@@ -282,8 +288,9 @@ def join_similar(docs: DataFrame, work_dir: str) -> DataFrame:
 
     shared.groupBy("chunk").applyInArrow(order_sets, SETS).write.parquet(f"{work_dir}/sets")
     links = link_candidates(spark.read.parquet(f"{work_dir}/sets"), work_dir)
+    named = listed.select("doc_id", "class_id").distinct()
     for end in "ab":
-        links = links.join(listed.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"class_{end}")), end)
+        links = links.join(named.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"class_{end}")), end)
     joined = connect(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
     return (listed.join(joined, F.col("class_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))

@@ -61,15 +61,15 @@ def load_counter(name: str, content: bytes):
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
     """``doc_id``, ``digest``, ``n_bytes`` and ``n_tokens`` of every row of ``docs`` (``doc_id``, ``text``).
 
-    Counts are stored by content digest and tokenizer digest (the file's content
-    and the counting rules); only contents missing there are encoded, each once.
+    Counts are stored by content digest and tokenizer digest (the file's kind and
+    content); only contents missing there are encoded, each once.
     A missing text counts as empty and has no tokens.  Repeated rows are all
     returned.  The vocabulary file is read once and sent along with the work.
     """
     name = os.path.basename(tokenizer_path)
     with open(tokenizer_path, "rb") as file:
         content = file.read()
-    version = hashlib.sha256(content).hexdigest()
+    version = hashlib.sha256(os.path.splitext(name)[1].encode() + content).hexdigest()
 
     @F.pandas_udf("long")
     def n_tokens(texts: pd.Series) -> pd.Series:
