@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,8 +50,10 @@ def generate_raw_data(spark: SparkSession, data_dir: str, seed: int = 0, as_of=N
     """Generate users, orders and events, label churn, and write the three landing folders.
 
     The users are labelled before their folder is written, so no folder is ever
-    rewritten in place.  Returns files and rows per folder.
+    rewritten in place.  Without ``as_of`` the run's start is the reference time
+    of all three.  Returns files and rows per folder.
     """
+    as_of = as_of or datetime.now(timezone.utc)
     users = synth.synth_users(spark, seed, as_of)
     orders = synth.synth_orders(users, seed, as_of, key_col="_key")
     events = synth.synth_events(orders, seed, as_of, key_col="_key")
