@@ -17,6 +17,10 @@ from churnkit.plans.inputs import read_source
 from churnkit.session import new_run_dir
 
 SYMBOLS = byte_table(b"#*$%&|<>")
+#: Quartiles of fewer texts say too little about how much their like varies.
+FEW_PEERS = 20
+#: Peers whose quartile range is a smaller share of their median hardly vary.
+LEAST_SPREAD = 0.005
 MEASURES = ("doc_id bigint, lang string, text_hash bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
             "n_dup_lines bigint, n_repeat_words bigint, n_tokens bigint, n_byte_tokens bigint, entropy double")
 
@@ -105,10 +109,10 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, work_dir: str, slack:
     ``docs`` needs ``doc_id``, ``lang`` and ``text``.  Too few words or too much
     repetition fails a document at once, and one whose words are more than a
     quarter symbols is not kept.  The others are held against their
-    peers, texts of the same language and, for token entropy, of similar length:
-    characters per token, byte-fallback share and entropy may lie ``slack``
-    quartile ranges beyond the quartiles, or a fixed share of the median where a
-    group hardly varies.  Null is a language of its own.  A missing text fails,
+    peers, texts of the same language and similar length: characters per token,
+    byte-fallback share and entropy may lie ``slack`` quartile ranges beyond the
+    quartiles.  Only where peers hardly vary, as copies of one text do, or are fewer
+    than ``FEW_PEERS``, a fixed room counts instead.  Null is a language of its own.  A missing text fails,
     repeated rows are judged alike, and an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -119,25 +123,25 @@ def judge_documents(docs: DataFrame, vocabulary_path: str, work_dir: str, slack:
     measured = (measured.withColumn("base_failed", failed)
                 .withColumn("chars_per_token", F.col("word_chars") / tokens)
                 .withColumn("byte_share", F.col("n_byte_tokens") / tokens)
-                .withColumn("octave", F.floor(F.log2(tokens))))
+                .withColumn("length_step", F.floor(4 * F.log2(tokens))))
 
-    def bands(by: list[str], *names: str) -> DataFrame:
-        quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_quartiles") for name in names]
-        return measured.where(~F.col("base_failed")).groupBy(*by).agg(*quartiles)
+    names = ["chars_per_token", "byte_share", "entropy"]
+    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"{name}_quartiles") for name in names]
+    peers = (measured.where(~F.col("base_failed")).groupBy(F.col("lang").alias("peer_lang"), F.col("length_step").alias("peer_step"))
+             .agg(F.count("*").alias("n_peers"), *quartiles))
 
-    def strays(name: str, least: float, below: bool, above: bool):
+    def strays(name: str, fixed: float, below: bool, above: bool):
         low, middle, high = (F.col(f"{name}_quartiles")[k] for k in range(3))
-        room = F.greatest(slack * (high - low), least * middle if name != "byte_share" else F.lit(least))
+        fixed_room = F.lit(fixed) if name == "byte_share" else fixed * middle
+        varied = (high - low > LEAST_SPREAD * middle) & (F.col("n_peers") >= FEW_PEERS)
+        room = F.when(varied, slack * (high - low)).otherwise(F.greatest(slack * (high - low), fixed_room))
         value, no = F.col(name), F.lit(False)
         return F.coalesce((value < low - room if below else no) | (value > high + room if above else no), no)
 
-    by_lang = bands(["lang"], "chars_per_token", "byte_share").withColumnRenamed("lang", "band_lang")
-    by_length = bands(["lang", "octave"], "entropy").withColumnsRenamed({"lang": "peer_lang", "octave": "peer_octave"})
-    return (measured.join(by_lang, F.col("lang").eqNullSafe(F.col("band_lang")), "left")
-            .join(by_length, F.col("lang").eqNullSafe(F.col("peer_lang")) & (F.col("octave") == F.col("peer_octave")), "left")
+    return (measured.join(peers, F.col("lang").eqNullSafe(F.col("peer_lang")) & (F.col("length_step") == F.col("peer_step")), "left")
             .withColumn("kept", ~(F.col("base_failed") | (4 * F.col("n_symbols") > F.col("word_chars")) | strays("chars_per_token", 0.4, True, True)
                                   | strays("byte_share", 0.1, False, True) | strays("entropy", 0.3, True, False)))
-            .drop("band_lang", "peer_lang", "peer_octave", "chars_per_token_quartiles", "byte_share_quartiles", "entropy_quartiles"))
+            .drop("peer_lang", "peer_step", "n_peers", *[f"{name}_quartiles" for name in names]))
 
 
 def default_vocabulary() -> str:

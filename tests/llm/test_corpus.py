@@ -120,6 +120,21 @@ def test_quality_measures(spark, docs, no_docs):
     assert quality.judge_documents(no_docs, vocabulary, new_run_dir(spark, "t")).count() == 0
 
 
+def test_each_band_rejects_what_differs_from_its_peers(spark):
+    # Invented prose, and three texts deliberately spoiled for the test: split words, rare characters, few different words.
+    rng = random.Random(8)
+    syllables = ["con", "ter", "ment", "ing", "pre", "sta", "lo", "ver", "and", "ri"]
+    pool = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(600)]
+    texts = [" ".join(rng.choices(pool, k=200) + ["\U0001F9FF"] * (k % 2)) for k in range(200)]
+    split = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=2)) for _ in range(270))
+    rare = " ".join(rng.choices(pool, k=170) + ["government"] * 20 + ["\U0001F9FF" + word for word in rng.choices(pool, k=9)])
+    few = " ".join(rng.choices(pool[:12], k=230))
+    table = spark.createDataFrame([(k, text, "en") for k, text in enumerate([*texts, split, rare, few])], "doc_id bigint, text string, lang string")
+    found = by_id(quality.judge_documents(table, quality.default_vocabulary(), new_run_dir(spark, "t")))
+    assert not any(row["base_failed"] for row in found.values())
+    assert sorted(k for k, row in found.items() if not row["kept"]) == [200, 201, 202]
+
+
 def test_shards_are_equal_and_gapless(docs, no_docs):
     found = sharding.shuffle_into_shards(docs, 7).collect()
     assert sorted(r["doc"]["doc_id"] for r in found) == sorted(TEXTS)
