@@ -11,13 +11,21 @@ from churnkit.llm.contents import content_digest, results_by_content
 from churnkit.plans.inputs import read_source
 from churnkit.session import new_run_dir
 
+#: A private key is secret from its first line to its last; where that is missing, to the end of its
+#: base64 lines.  Line breaks may be written as escapes.  Possessive repetition keeps the search linear.
+KEY_EDGE = "-----{} [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+KEY_TO_END = f"[^-]*+(?:-(?!----)[^-]*+)*+{KEY_EDGE.format('END')}"
+KEY_BREAK = r"(?:[\s>]|\\[nrt])"
+KEY_LINES = (rf"(?:{KEY_BREAK}++[A-Za-z-]++:\x20[^\n\\]*+)*+(?:{KEY_BREAK}*+[A-Za-z0-9+/]{{16,}}+=*+)*+"
+             rf"(?:(?<=[A-Za-z0-9+/]{{16}}){KEY_BREAK}++[A-Za-z0-9+/]++=*+(?=\s*+(?:[\n\\\"']|\z)))?+")
+
 #: Kind, pattern with two groups (context, secret), least length of the secret, and a quick test for likely texts.
 RULES = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?)([A-Za-z0-9+/_.=-]+)""", 6,
      r"(?i:password|passwd|secret|token|api_?key)"),
     ("access", r"()(AKIA[A-Z0-9]{16,})", 20, "AKIA"),
     ("hex", r"()([0-9a-f]{24,})", 24, "[0-9a-f]{24}"),
-    ("private_key", r"()(-----BEGIN [A-Z ]*PRIVATE KEY-----)", 1, "-----BEGIN"),
+    ("private_key", f"()({KEY_EDGE.format('BEGIN')}(?:{KEY_TO_END}|{KEY_LINES}))", 1, "-----BEGIN"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 SPAN_TYPE = "array<struct<start:int,kind_no:int,end:int>>"

@@ -189,6 +189,29 @@ def test_secrets_at_exact_places(spark, docs):
     assert not [r["t"] for r in clean.collect() if r["t"] and ("hunter2" in r["t"] or "AKIAB" in r["t"])]
 
 
+def test_no_part_of_a_private_key_is_left(spark):
+    # Invented keys: random letters in the shape of a key file.
+    rng = random.Random(4)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh0123456789+/", k=n)) for n in (64, 64, 64, 22)]
+    lines[-1] += "=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    head = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123ABCD\n\n"
+    body = "\n".join(lines)
+    texts = {
+        f"a {begin}\n{body}\n{end} b": "a [secret] b",
+        f"a {begin}\r\n{head}{body}\n{end}\nb {begin}\n{body}\n{end}": "a [secret]\nb [secret]",
+        f"a '{begin}\\n" + "\\n".join(lines) + f"\\n{end}' b": "a '[secret]' b",
+        f"a {begin}\n{head}{body}\nand then some words": "a [secret]\nand then some words",
+        f"a {begin}\n{body}": "a [secret]",
+        f"a {begin} opens a key - and {begin}\n{body}\n{end}": "a [secret] opens a key - and [secret]",
+        f"{begin.replace('RSA', 'PGP').replace('KEY', 'KEY BLOCK')}\n\n{body}\n=aB3d\n{end.replace('RSA', 'PGP').replace('KEY', 'KEY BLOCK')}\nb": "[secret]\nb",
+    }
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    clean = table.join(secret_scan.scan_secrets(table, new_run_dir(spark, "t")), "doc_id")
+    found = clean.select("text", secret_scan.redact(F.col("text"), F.col("spans")).alias("clean")).collect()
+    assert dict(found) == texts
+
+
 def test_mixed_words_come_near_their_targets(docs, no_docs):
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(mixing.WORD))
     found = mixing.mix_to_targets(docs, words).collect()
