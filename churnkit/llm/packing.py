@@ -14,6 +14,7 @@ from churnkit.plans.inputs import read_source
 from churnkit.session import new_run_dir
 
 BLOCK_PIECES = 2000
+SPACE = r"[\x20\x09-\x0D]"
 
 
 def best_fit(sizes: list[int], sources: list, clusters: list, capacity: int, per_source: int) -> list[int]:
@@ -97,7 +98,26 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_words(spark, read_source(spark, data_dir, "documents"))
 
 
-def pack_words(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` by their number of words, equal texts apart."""
+def cut_texts(docs: DataFrame, capacity: int) -> DataFrame:
+    """The text of each piece of ``capacity`` words, once per id and text; all pieces together are the whole text."""
+    text = F.coalesce("text", F.lit(""))
+    parts = F.regexp_extract_all(text, F.lit(rf"(?:\A{SPACE}+)?{WORD}{SPACE}*"), F.lit(0))
+    # The end mark may stand alone in a last piece.
+    several = F.transform(F.sequence(F.lit(0), F.floor(F.size("parts") / capacity).cast("int")),
+                          lambda k: F.array_join(F.slice("parts", k * capacity + 1, capacity), ""))
+    long = F.regexp_count(text, F.lit(WORD)) >= capacity
+    return (docs.select("doc_id", content_digest(F.col("text")).alias("cluster"), text.alias("text"), F.when(long, parts).alias("parts"))
+            .select("doc_id", "cluster", F.posexplode(F.when(F.col("parts").isNull(), F.array("text")).otherwise(several)).alias("piece", "text"))
+            .dropDuplicates(["doc_id", "cluster", "piece"]))
+
+
+def pack_words(spark: SparkSession, docs: DataFrame, capacity: int = 2048) -> DataFrame:
+    """Pack ``docs`` by their number of words, equal texts apart; each piece has its own ``text``.
+
+    The texts join after the sequences are chosen, so that none is gathered for packing.
+    """
     words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD))
-    return pack_documents(docs, words, content_digest(F.col("text")), new_run_dir(spark, "packing"))
+    packed = pack_documents(docs, words, content_digest(F.col("text")), new_run_dir(spark, "packing"), capacity).alias("packed")
+    texts = cut_texts(docs, capacity).alias("cut")
+    same = [F.col(f"packed.{name}").eqNullSafe(F.col(f"cut.{name}")) for name in ("doc_id", "cluster", "piece")]
+    return packed.join(texts, same[0] & same[1] & same[2]).select("packed.*", "cut.text")

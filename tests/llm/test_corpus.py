@@ -240,6 +240,14 @@ def test_packing_keeps_every_word_and_copies_apart(spark, docs, no_docs):
     assert packing.pack_documents(no_docs, words, F.lit("x"), new_run_dir(spark, "t")).count() == 0
 
 
+def test_packed_pieces_carry_their_words(spark, docs):
+    found = {}
+    for r in packing.pack_words(spark, docs.union(docs.limit(20))).collect():
+        assert len(WORDS.findall(r["text"])) in (r["length"], r["length"] - 1)
+        found.setdefault(r["doc_id"], {})[r["piece"]] = r["text"]
+    assert {k: "".join(pieces[n] for n in sorted(pieces)) for k, pieces in found.items()} == TEXTS
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_token_counts_equal_the_library(spark, docs, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
