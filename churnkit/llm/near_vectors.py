@@ -16,7 +16,10 @@ from churnkit.session import new_run_dir
 EDGES = "a bigint, b bigint, cosine double"
 GROUP_VECTORS = 256
 BLOCK_VECTORS = 128
+#: An audit asks this many vectors, then more until it has seen enough links or asked the most.
 AUDITED = 1000
+MOST_AUDITED = 16000
+ENOUGH_LINKS = 100
 
 
 def _edges(a, b, cosine) -> pa.Table:
@@ -135,27 +138,33 @@ def count_links(units: DataFrame, components: DataFrame, least: float) -> DataFr
             .applyInArrow(count, "vec_id bigint, links bigint").groupBy("vec_id").agg(F.sum("links").alias("n_links")))
 
 
-def audit_links(units: DataFrame, counted: DataFrame, least: float) -> float:
-    """The share of true links found, for up to ``AUDITED`` vectors compared with all others."""
-    asked = units.orderBy(F.xxhash64("vec_id", F.lit(5)), "vec_id").limit(AUDITED).collect()
+def audit_links(units: DataFrame, counted: DataFrame, least: float, n_asked: int) -> tuple[int, int]:
+    """How many links ``n_asked`` vectors truly have, compared with all others, and how many of these were found."""
+    asked = units.orderBy(F.xxhash64("vec_id", F.lit(5)), "vec_id").limit(n_asked).collect()
     spaces: dict = {}
     for row in asked:
-        spaces.setdefault(row["space"], []).append((row["vec_id"], bytes(row["unit"])))
+        parts = spaces.setdefault(row["space"], [[]])
+        if len(parts[-1]) == AUDITED:
+            parts.append([])
+        parts[-1].append((row["vec_id"], bytes(row["unit"])))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             space, ids = np.array(batch["space"].to_pylist(), object), batch["vec_id"].to_numpy()
-            for name, queries in spaces.items():
+            for name, parts in spaces.items():
                 rows = np.flatnonzero(space == name)
-                if len(rows):
+                if not len(rows):
+                    continue
+                others = _stack(batch["unit"].take(pa.array(rows)).to_pylist()).T
+                for queries in parts:
                     query_ids = np.array([q for q, _ in queries])
-                    linked = _stack([u for _, u in queries]) @ _stack(batch["unit"].take(pa.array(rows)).to_pylist()).T >= least
+                    linked = _stack([u for _, u in queries]) @ others >= least
                     linked &= query_ids[:, None] != ids[rows]
                     yield pa.RecordBatch.from_arrays([pa.array(query_ids), pa.array(linked.sum(axis=1).astype(np.int64))], names=["vec_id", "links"])
 
     true = units.mapInArrow(compare, "vec_id bigint, links bigint").groupBy("vec_id").agg(F.sum("links").alias("links"))
     total, found = true.join(counted, "vec_id", "left").agg(F.sum("links"), F.sum(F.least("links", F.coalesce("n_links", F.lit(0))))).first()
-    return found / total if total else 1.0
+    return total or 0, found or 0
 
 
 def link_near_vectors(vectors: DataFrame, work_dir: str, least: float = 0.98, keep: int = 8, recall: float = 0.99) -> DataFrame:
@@ -163,16 +172,18 @@ def link_near_vectors(vectors: DataFrame, work_dir: str, least: float = 0.98, ke
 
     Vectors of equal label link at a cosine of ``least`` or more.  A neighbour
     graph of ``keep`` neighbours each is guessed, then refined by comparing
-    neighbours of neighbours until it hardly changes.  A list full of links is
+    neighbours of neighbours until it hardly changes.  Each guess cuts the vectors
+    in two different ways, so that neighbours of neighbours lead out of a group.  A list full of links is
     enlarged to the vector's whole component, so no link there is missed.  The
     result is audited against an exhaustive search for a sample; below
-    ``recall``, longer lists and a fresh guess are added.  Vectors that can't be compared link with nothing;
+    ``recall``, longer lists and a fresh guess are added.  Where the sample has too few
+    links to tell, this goes on until a fresh guess brings no new link.  Vectors that can't be compared link with nothing;
     rows that repeat a ``vec_id`` count as one vector and are all returned.
     """
     spark = vectors.sparkSession
     to_units(vectors).write.parquet(f"{work_dir}/units")
     units = spark.read.parquet(f"{work_dir}/units")
-    size, graph, turn = units.count(), None, 0
+    size, graph, turn, links_before = units.count(), None, 0, None
 
     def store(edges: DataFrame) -> DataFrame:
         nonlocal turn
@@ -181,7 +192,7 @@ def link_near_vectors(vectors: DataFrame, work_dir: str, least: float = 0.98, ke
         return spark.read.parquet(f"{work_dir}/graph-{turn}")
 
     while True:
-        guess = guess_neighbours(units, size, keep, turn)
+        guess = guess_neighbours(units, size, keep, 2 * turn).unionByName(guess_neighbours(units, size, keep, 2 * turn + 1))
         graph = store(best_edges(guess if graph is None else graph.unionByName(guess), keep))
         while True:
             better = store(best_edges(graph.unionByName(ask_neighbours(graph, units, keep)), keep))
@@ -193,8 +204,16 @@ def link_near_vectors(vectors: DataFrame, work_dir: str, least: float = 0.98, ke
         counted = count_links(units, components, least)
         counted.write.parquet(f"{work_dir}/links-{turn}")
         counted = spark.read.parquet(f"{work_dir}/links-{turn}")
-        if audit_links(units, counted, least) >= recall or keep >= size:
+        n_asked = AUDITED
+        true, seen = audit_links(units, counted, least, n_asked)
+        while true < ENOUGH_LINKS and n_asked < min(size, MOST_AUDITED):
+            n_asked = min(4 * n_asked, MOST_AUDITED)
+            true, seen = audit_links(units, counted, least, n_asked)
+        links = counted.agg(F.sum("n_links")).first()[0] or 0
+        told = true >= ENOUGH_LINKS or n_asked >= size or links == links_before
+        if (told and seen >= recall * true) or keep >= size:
             break
+        links_before = links
         keep *= 2
     found = counted.join(components, F.col("vec_id") == F.col("node"))
     return (vectors.select("vec_id").join(found.drop("node"), "vec_id", "left")

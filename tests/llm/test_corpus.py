@@ -299,6 +299,19 @@ def test_near_vectors_link(spark):
         k: (int(linked[k].sum()) if k < 900 else 0, expected[k]) for k in expected}
 
 
+def test_rare_near_vectors_link(spark, monkeypatch):
+    import numpy as np
+
+    monkeypatch.setattr(near_vectors, "GROUP_VECTORS", 32)
+    monkeypatch.setattr(near_vectors, "AUDITED", 10)
+    rng = np.random.default_rng(6)
+    base = rng.standard_normal((2000, 16))
+    vectors = np.concatenate([base, base[:20] + 0.03 * rng.standard_normal((20, 16))])
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = near_vectors.link_near_vectors(table, new_run_dir(spark, "t")).where("n_links > 0").collect()
+    assert sorted(map(tuple, found)) == sorted((k, 1, k % 2000) for k in [*range(20), *range(2000, 2020)])
+
+
 def test_shard_report_has_sizes_and_checksums(spark, docs, scratch):
     docs.write.parquet(f"{scratch}/corpus/documents.parquet")
     found = by_id(sharding.shard_documents(spark, f"{scratch}/corpus"))
