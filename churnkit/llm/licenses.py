@@ -34,12 +34,40 @@ NOTICES = (
      ("mozilla public license v 2 0",)),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license",
      ("creative commons attribution 4 0 international",)),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license",
+     ("creative commons attribution sharealike",)),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license",
+     ("creative commons attribution noncommercial",)),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general "
+             "public license as published by the free software foundation", ("gnu lesser general public license",)),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general "
+             "public license as published by the free software foundation", ("gnu affero general public license",)),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+     ("for any purpose with or without fee is hereby granted",)),
+    ("zlib", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter "
+             "it and redistribute it freely subject to the following restrictions", ("permission is granted to anyone to use this software",)),
+    ("boost", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and "
+              "accompanying documentation covered by this license", ("any person or organization obtaining a copy",)),
+    ("unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0",
+     ("eclipse public license",)),
 )
-TEMPLATES = tuple((label, phrase, (phrase,)) for phrase, label in PHRASES.items()) + NOTICES
+#: Names by which a short grant, "licensed under the ...", or an SPDX line calls a licence.
+NAMES = (
+    ("gpl", "gnu general public license", "gpl"), ("lgpl", "gnu lesser general public license", "lgpl"),
+    ("agpl", "gnu affero general public license", "agpl"), ("apache-2", "apache license 2 0", "apache 2 0"),
+    ("mit", "mit license", "mit"), ("bsd", "bsd license", "bsd"), ("isc", "isc license", "isc"),
+    ("mpl-2", "mozilla public license", "mpl 2 0"), ("epl-2", "eclipse public license", "epl 2 0"),
+    ("boost", "boost software license", "bsl 1 0"), ("zlib", "zlib license", "zlib"), ("unlicense", "unlicense", "unlicense"),
+)
+GRANTS = tuple((label, f"licensed under the {name}", (f"under the {name}",)) for label, name, _ in NAMES) + tuple(
+    (label, f"spdx license identifier {code}", (f"spdx license identifier {code}",)) for label, _, code in NAMES)
+TEMPLATES = tuple((label, phrase, (phrase,)) for phrase, label in PHRASES.items()) + NOTICES + GRANTS
 VOCABULARY = sorted({word for _, notice, _ in TEMPLATES for word in notice.split()})
 WORD_NO = {word: k for k, word in enumerate(VOCABULARY)}
 LOOKED_UP = 4
 COVERED = 0.8
+SHIFT = 3
 
 
 def number_words(column: pa.Array) -> Iterator[tuple]:
@@ -72,19 +100,29 @@ def document_frequencies(docs: DataFrame) -> tuple[int, dict[int, int]]:
 
 def find_template(numbers: np.ndarray, owner: np.ndarray, template: np.ndarray, weights: np.ndarray,
                   exact: bool) -> tuple[np.ndarray, np.ndarray]:
-    """Where the template begins in the word numbers, and how much of it stands there.
+    """Where the template stands in the word numbers, and how much of it.
 
     Its ``LOOKED_UP`` rarest words are looked up, and each place proposes a start
-    at the same distance as in the template.  The words at each proposed start are then
-    compared; a phrase must stand there in full, a notice by ``COVERED``.
+    at the same distance as in the template.  A phrase must stand there in full.
+    Of a notice ``COVERED`` must, each word up to ``SHIFT`` places off, so that
+    inserted or missing words don't lose the rest.
     """
     anchors = np.argsort(-weights[template], kind="stable")[: 1 if exact else LOOKED_UP]
-    begin = np.unique(np.concatenate([np.flatnonzero(numbers == template[a]) - a for a in anchors]))
-    begin = begin[(begin >= 0) & (begin + len(template) <= len(numbers))]
-    begin = begin[owner[begin] == owner[begin + len(template) - 1]]
-    share = (numbers[begin[:, None] + np.arange(len(template))] == template).mean(axis=1) if len(begin) else np.zeros(0)
-    good = share >= (1.0 if exact else COVERED)
-    return begin[good], share[good]
+    found = [np.flatnonzero(numbers == template[a]) for a in anchors]
+    place, begin = np.concatenate(found), np.concatenate([f - a for f, a in zip(found, anchors)])
+    if exact:
+        begin = begin[(begin >= 0) & (begin + len(template) <= len(numbers))]
+        begin = begin[owner[begin] == owner[begin + len(template) - 1]]
+        begin = begin[(numbers[begin[:, None] + np.arange(len(template))] == template).all(axis=1)]
+        return begin, np.ones(len(begin))
+    there = np.zeros((len(begin), len(template)), bool)
+    for shift in range(-SHIFT, SHIFT + 1) if len(begin) else ():
+        at = begin[:, None] + np.arange(len(template)) + shift
+        inside = (at >= 0) & (at < len(numbers))
+        at = np.where(inside, at, 0)
+        there |= inside & (numbers[at] == template) & (owner[at] == owner[place][:, None])
+    share = there.mean(axis=1)
+    return place[share >= COVERED], share[share >= COVERED]
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

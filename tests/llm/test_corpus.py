@@ -171,6 +171,23 @@ def test_phrases_and_notices_are_found(spark, docs):
     assert [r["labels"] for r in licenses.scan_licenses(one).orderBy("doc_id").collect()] == ["mit", ""]
 
 
+def test_short_grants_and_changed_notices_are_found(spark):
+    words = dict((label, notice) for label, notice, _ in licenses.NOTICES[:6])["mit"].split()
+    texts = {
+        "This work is licensed under the GNU General Public License version 3.": "gpl",
+        "Released under the GNU Lesser General Public License": "lgpl",
+        "SPDX-License-Identifier: AGPL-3.0-or-later": "agpl",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": "isc",
+        " ".join(words[:14] + ["single"] + words[14:]): "mit",
+        " ".join(words[:14] + words[15:]): "mit",
+        "They compared the GNU General Public License with others.": "",
+    }
+    texts[licenses.NOTICES[10][1]] = licenses.NOTICES[10][0]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = by_id(licenses.scan_licenses(table))
+    assert [found[k]["labels"] for k in range(len(texts))] == list(texts.values())
+
+
 def test_secrets_at_exact_places(spark, docs):
     rules = (("assign", re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 6),
              ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20), ("hex", re.compile("[0-9a-f]+"), 0, 24))
