@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import json
 import os
 
 import pandas as pd
@@ -12,19 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.llm.contents import content_digest, results_by_content
+from churnkit.llm.vocabularies import ByteLevelVocabulary, load_tokenizer
 from churnkit.plans.inputs import read_source
 from churnkit.session import new_run_dir
 
-#: How byte-level vocabularies split a text before merging.
-BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-
-def byte_of_symbol() -> dict[str, int]:
-    """The byte behind each printable symbol that byte-level vocabularies write it as."""
-    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
-
 
 @functools.lru_cache(maxsize=4)
 def load_counter(name: str, content: bytes):
@@ -38,23 +28,10 @@ def load_counter(name: str, content: bytes):
 
         pieces = sentencepiece.SentencePieceProcessor(model_proto=content)
         return lambda texts: [len(ids) for ids in pieces.encode(texts, num_threads=1)]
-    spec = json.loads(content)
-    model, split = spec["model"], spec.get("pre_tokenizer") or {}
-    if (spec.get("normalizer") is None and split.get("type") == "ByteLevel" and not split.get("add_prefix_space")
-            and model["type"] == "BPE" and all(t["special"] and not t["lstrip"] and not t["rstrip"] and not t["single_word"]
-                                               for t in spec["added_tokens"])):
-        import tiktoken
-
-        special, byte = {t["content"]: t["id"] for t in spec["added_tokens"]}, byte_of_symbol()
-        ranks = {bytes(byte[c] for c in token): k for token, k in model["vocab"].items() if token not in special}
-        encoding = tiktoken.Encoding(name, pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-        return lambda texts: [len(encoding.encode(text, allowed_special="all")) for text in texts]
-    import tokenizers
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = tokenizers.Tokenizer.from_str(content.decode())
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    if ByteLevelVocabulary.reads(content):
+        vocabulary = ByteLevelVocabulary(content)
+        return lambda texts: [len(vocabulary.encode(text)) for text in texts]
+    tokenizer = load_tokenizer(content)
     return lambda texts: [len(e) for text in texts for e in tokenizer.encode_batch([text], add_special_tokens=False)]
 
 
