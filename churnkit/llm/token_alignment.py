@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit.llm.vocabularies import ByteLevelVocabulary, read_vocabulary
+from churnkit.llm.words import BASE, INVERSE, mix, powers
 from churnkit.plans.inputs import read_source
 from churnkit.session import new_run_dir
 
@@ -46,6 +47,18 @@ def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - _starts(counts), counts)
 
 
+def find_equal(ids: list[np.ndarray], starts: list[np.ndarray], n_ids: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each kind of equal windows, and every window's kind; windows are equal if both their id tuples are."""
+    mark = np.zeros(len(starts[0]), np.uint64)
+    for x, at, n in zip(ids, starts, n_ids):
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum((x.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(x)))])
+        mark = mix(mark + (total[at + n] - total[at]) * powers(INVERSE, len(x) + 1)[at])
+    _, first, found = np.unique(mark, return_index=True, return_inverse=True)
+    same = all((n == n[first][found]).all() and (x == x[_ranges(at[first][found], n)]).all() for x, at, n in zip(ids, starts, n_ids))
+    # Different windows that share a mark are hardly ever met; then each stands for itself.
+    return (first, found) if same else (np.arange(len(mark)), np.arange(len(mark)))
+
+
 @dataclass
 class Alignments:
     """Windows' numbers of groups and links, their groups as text, and their linked pairs (a * 2**32 + b) with how often each occurs."""
@@ -82,26 +95,23 @@ class Aligner:
         return bytes([int(name[1:-1], 16)]) if self.b.is_byte(k) else name.replace("▁", " ").encode()
 
     def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The ids of all texts on either side, and how many each text has; none where pieces don't give the text back."""
+        """The ids of all texts on either side, and how many each text has; none where b's pieces don't give the text back."""
         found = [], []
         for text in texts:
-            b = self.b.encode(text)
-            lossless = text and b"".join([self.b_bytes[k] for k in b]) == b" " + text.encode()
+            lossless = text and self.b.normalize(text).replace("▁", " ") == " " + text
             found[0].append(np.array(self.a.encode(" " + text) if lossless else [], np.int32))
-            found[1].append(np.array(b if lossless else [], np.int32))
+            found[1].append(np.array(self.b.encode(text) if lossless else [], np.int32))
         return [np.concatenate(ids) for ids in found], [np.array([len(x) for x in ids]) for ids in found]
 
-    def align(self, windows: list[tuple[bytes, bytes]]) -> Alignments:
-        """Align pairs of id tuples that cover the same bytes."""
-        ids = [np.frombuffer(b"".join(side), np.int32) for side in zip(*windows)]
-        sizes = [np.array([len(x) // 4 for x in side]) for side in zip(*windows)]
+    def align(self, ids: list[np.ndarray], sizes: list[np.ndarray]) -> Alignments:
+        """Align windows, given one after another: the ids of either side, which cover the same bytes, and how many each window has."""
         ends = [np.cumsum(length[x]) for length, x in zip(self.lengths, ids)]
         shared = np.intersect1d(*ends, assume_unique=True)
         groups = [np.searchsorted(shared, end) for end in ends]
         n_a, n_b = (np.bincount(group, minlength=len(shared)) for group in groups)
         last = np.searchsorted(shared, ends[0][np.cumsum(sizes[0]) - 1])
         n_groups = np.diff(last, prepend=-1)
-        owner = np.repeat(np.arange(len(windows)), n_groups)
+        owner = np.repeat(np.arange(len(sizes[0])), n_groups)
 
         # Equal ids of a group count once with their number, so a long group costs no more than its different ids.
         distinct = []
@@ -113,7 +123,7 @@ class Aligner:
         partner = _ranges(_starts(each)[group], each[group])
         pairs = (np.repeat(a, each[group]) << 32) + b[partner]
         times = np.repeat(a_times, each[group]) * b_times[partner]
-        n_pairs = np.bincount(owner[group], each[group], len(windows)).astype(np.int64)
+        n_pairs = np.bincount(owner[group], each[group], len(sizes[0])).astype(np.int64)
 
         # A window's text: of each group the ids of one side, then those of the other.
         names = np.empty(len(ids[0]) + len(ids[1]), object)
@@ -122,7 +132,7 @@ class Aligner:
             names[np.arange(len(ids[side])) + before[groups[side]]] = self.names[side][first.astype(np.int8), ids[side]]
         names, cuts = names.tolist(), [0, *np.cumsum(sizes[0] + sizes[1]).tolist()]
         texts = ["".join(names[i:j]) for i, j in zip(cuts, cuts[1:])]
-        return Alignments(n_groups, np.bincount(owner, n_a * n_b, len(windows)).astype(np.int64), texts, n_pairs, pairs, times)
+        return Alignments(n_groups, np.bincount(owner, n_a * n_b, len(sizes[0])).astype(np.int64), texts, n_pairs, pairs, times)
 
     def align_texts(self, texts: list[str]) -> dict[str, list]:
         """The columns of one chunk: numbers and checksum per text, and its linked pairs as places in the chunk's list of pairs.
@@ -140,26 +150,23 @@ class Aligner:
         _, *chosen = np.intersect1d(*starts, assume_unique=True, return_indices=True)
         places = [at[x] for at, x in zip(places, chosen)]
         cuts = np.searchsorted(places[0], np.cumsum([0, *sizes[0]]))
-        (a, b), edges = [x.tobytes() for x in ids], [[*(4 * at).tolist(), 4 * len(x)] for at, x in zip(places, ids)]
-        known: dict[tuple[bytes, bytes], int] = {}
-        found = np.array([known.setdefault((a[i:j], b[k:m]), len(known))
-                          for i, j, k, m in zip(edges[0], edges[0][1:], edges[1], edges[1][1:])], np.int64)
-        if not known:
-            known[np.int32(0).tobytes(), np.int32(0).tobytes()] = 0
-        windows = self.align(list(known))
+        n_ids = [np.diff(at, append=len(x)) for at, x in zip(places, ids)]
+        first, found = find_equal(ids, places, n_ids)
+        n_first = [n[first] for n in n_ids]
+        windows = self.align([x[_ranges(at[first], n)] for x, at, n in zip(ids, places, n_first)], n_first)
 
         spans, names = list(zip(cuts.tolist(), cuts[1:].tolist())), [windows.texts[k] for k in found.tolist()]
         digests = [hashlib.sha256("".join(names[i:j])[1:].encode()).hexdigest() if j > i else "" for i, j in spans]
         total = lambda counts: np.diff(np.concatenate([[0], np.cumsum(counts[found])])[cuts])
 
         # A text's different windows with their numbers, then its different pairs with theirs.
-        held, often = np.unique(np.repeat(np.arange(len(texts)), np.diff(cuts)) * len(known) + found, return_counts=True)
-        owner, window = np.divmod(held, len(known))
+        held, often = np.unique(np.repeat(np.arange(len(texts)), np.diff(cuts)) * max(1, len(first)) + found, return_counts=True)
+        owner, window = np.divmod(held, max(1, len(first)))
         n = windows.n_pairs[window]
         places = _ranges(_starts(windows.n_pairs)[window], n)
         pairs, named = np.unique(windows.pairs, return_inverse=True)
-        held, at = np.unique(np.repeat(owner, n) * len(pairs) + named[places], return_inverse=True)
-        owner, place = np.divmod(held, len(pairs))
+        held, at = np.unique(np.repeat(owner, n) * max(1, len(pairs)) + named[places], return_inverse=True)
+        owner, place = np.divmod(held, max(1, len(pairs)))
         return {"pairs": pairs, "held": np.bincount(place, minlength=len(pairs)), "n_a": sizes[0], "n_b": sizes[1],
                 "n_groups": total(windows.n_groups), "n_links": total(windows.n_links), "groups_sha256": digests,
                 "pair_cuts": np.searchsorted(owner, np.arange(len(texts) + 1)), "pair_places": place,
@@ -214,14 +221,13 @@ def align_corpus(docs: DataFrame, byte_level_path: str, pieces_path: str, work_d
     pairs = spark.read.parquet(f"{work_dir}/pairs")
 
     def add_up(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        rows, places = [], totals["place"].to_numpy()
+        places = totals["place"].to_numpy()
         n_docs, best = np.zeros((2, len(places)), np.int64)
         n_docs[places], best[places] = totals["n_docs"].to_numpy(), totals["best"].to_numpy()
-        for row in chunk.to_pylist():
-            cuts, at, times = (np.array(row[f"pair_{name}"], np.int64) for name in ("cuts", "places", "times"))
-            sums = [np.diff(np.concatenate([[0], np.cumsum(times * values[at])])[cuts]) for values in (best, n_docs)]
-            rows.append(pa.table([row["doc_id"], *(row[c] for c in COUNTS), *sums, row["groups_sha256"]], schema=to_arrow_schema(result)))
-        return pa.concat_tables(rows)
+        columns = {name: chunk[name][0].values for name in chunk.column_names if name != "chunk"}
+        cuts, at, times = (columns[f"pair_{name}"].to_numpy() for name in ("cuts", "places", "times"))
+        sums = [np.diff(np.concatenate([[0], np.cumsum(times * values[at])])[cuts]) for values in (best, n_docs)]
+        return pa.table([columns["doc_id"], *(columns[name] for name in COUNTS), *sums, columns["groups_sha256"]], schema=to_arrow_schema(result))
 
     result = f"doc_id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, groups_sha256 string"
     wanted = chunks.select(F.col("chunk").alias("of"), F.posexplode("pairs").alias("place", "pair")).join(pairs, "pair").drop("pair")
