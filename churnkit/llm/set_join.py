@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from churnkit.llm.components import connect
 from churnkit.llm.words import SPACED_WORD, mix, read_texts, windows
 from churnkit.plans.inputs import read_source
-from churnkit.session import new_run_dir
+from churnkit.session import delete_path, new_run_dir
 
 SHINGLE_WORDS = 5
-BLOCK_SETS = 128
+#: A block holds about so many sets at most, and about so many shingles.
+BLOCK_SETS = 1024
+BLOCK_TOKENS = 1 << 19
 NO_ID = -(1 << 63)
 ROWS = "range int, chunk bigint, kind int, a binary, b binary, c binary"
 SETS = "doc_id bigint, n bigint, prefix int, tokens binary"
@@ -160,13 +162,7 @@ def link_sets(ids: list[int], n: np.ndarray, prefix: np.ndarray, sets: list[np.n
         return np.bincount(np.concatenate(parts), minlength=len(sets)) if parts else np.zeros(len(sets), np.int64)
 
     overlaps: dict[int, np.ndarray] = {}
-    root = list(range(len(sets)))
-
-    def top(k: int) -> int:
-        while root[k] != k:
-            root[k] = k = root[root[k]]
-        return k
-
+    part = np.arange(len(sets))
     links = []
     for x in range(len(sets)):
         near = count(own[x][: prefix[x]], ahead)
@@ -183,9 +179,11 @@ def link_sets(ids: list[int], n: np.ndarray, prefix: np.ndarray, sets: list[np.n
         else:
             overlap = count(own[x], ends)
         overlaps[x] = overlap
-        for z in np.flatnonzero(100 * overlap >= 80 * (n[x] + n - overlap)).tolist():
-            if top(z) != top(x):
-                root[top(z)] = top(x)
+        linked = np.flatnonzero(100 * overlap >= 80 * (n[x] + n - overlap))
+        parts, first = np.unique(part[linked], return_index=True)
+        for other, z in zip(parts.tolist(), linked[first].tolist()):
+            if other != part[x]:
+                part[part == other] = part[x]
                 links.append((ids[x], ids[z]))
     return links
 
@@ -226,8 +224,9 @@ def link_candidates(sets: DataFrame, work_dir: str) -> DataFrame:
               .select("doc_id", "n", F.lag("doc_id").over(by_size).alias("b"), F.lag("n").over(by_size).alias("b_n"))
               .where("4 * n <= 5 * b_n").select(F.col("doc_id").alias("a"), "b"))
     families = connect(chains)
-    sizes = families.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    placed = (sets.join(families.join(sizes, "component"), F.col("doc_id") == F.col("node")).drop("node")
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.octet_length("tokens") / 8) / BLOCK_TOKENS)).cast("int")
+    members = sets.join(families, F.col("doc_id") == F.col("node")).drop("node")
+    placed = (members.join(members.groupBy("component").agg(n_blocks.alias("blocks")), "component")
               .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")))
     placed.write.parquet(f"{work_dir}/families")
     placed = spark.read.parquet(f"{work_dir}/families")
@@ -246,12 +245,13 @@ def link_candidates(sets: DataFrame, work_dir: str) -> DataFrame:
     main = (large.groupBy("component", "part", "blocks").count().groupBy("component", "blocks")
             .agg(F.max_by("part", F.struct("count", "part")).alias("main")))
     left = large.join(by_block(main), ["component", "block"]).where("part != main").drop("main")
-    pieces = by_block(left.groupBy("component", "blocks").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("pieces")))
+    pieces = by_block(left.groupBy("component", "blocks").agg(n_blocks.alias("pieces")))
     columns = ["component", "block", "piece", "doc_id", "n", "prefix", "tokens"]
     left = (left.join(pieces, ["component", "block"]).withColumn("piece", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("pieces")).cast("int"))
             .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     rest = large.join(pieces, ["component", "block"]).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-    again = rest.select(*columns).unionByName(left.select(*columns)).dropDuplicates(["component", "block", "piece", "doc_id"])
+    again = rest.select(*columns).unionByName(left.select(*columns)).withColumn("mark", F.xxhash64("tokens"))
+    again = again.dropDuplicates(["component", "block", "piece", "doc_id", "mark"])
     return links.unionByName(link_blocks(again, ["component", "block", "piece"]))
 
 
@@ -292,8 +292,12 @@ def join_similar(docs: DataFrame, work_dir: str) -> DataFrame:
     for end in "ab":
         links = links.join(named.select(F.col("doc_id").alias(end), F.col("class_id").alias(f"class_{end}")), end)
     joined = connect(links.select(F.col("class_a").alias("a"), F.col("class_b").alias("b")))
-    return (listed.join(joined, F.col("class_id") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")))
+    (listed.join(joined, F.col("class_id") == F.col("node"), "left")
+     .select("doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")).write.parquet(f"{work_dir}/answers"))
+    # The sets take as much room as the texts; only the answers are still needed.
+    for made in ("shared", "classes", "sets", "families", "links"):
+        delete_path(spark, f"{work_dir}/{made}")
+    return spark.read.parquet(f"{work_dir}/answers")
 
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
