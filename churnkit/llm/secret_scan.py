@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,9 +29,21 @@ RULES = (
     ("private_key", f"()({KEY_EDGE.format('BEGIN')}(?:{KEY_TO_END}|{KEY_LINES}))", 1, "-----BEGIN"),
 )
 BASE_KINDS = ("assign", "access", "hex")
+BLOCK_SPANS = 128
 SPAN_TYPE = "array<struct<start:int,kind_no:int,end:int>>"
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it stands there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """The items in arrays of at most ``BLOCK_SPANS``, so that a text with very many secrets is never gathered item by item."""
+    firsts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(items)), F.lit(BLOCK_SPANS))
+    return F.transform(firsts, lambda first: F.slice(items, first, BLOCK_SPANS))
+
+
 def find_spans(text: Column, kind_no: int, pattern: str, least: int, hint: str) -> Column:
     """Leftmost non-overlapping matches whose secret has ``least`` characters, as code point spans.
 
@@ -38,8 +51,7 @@ def find_spans(text: Column, kind_no: int, pattern: str, least: int, hint: str)
     between these give the positions.  Control characters of the text itself are
     first replaced by another one that no pattern matches.
     """
-    plain = F.translate(text, "\u0001\u0002\u0003", "\u0004\u0004\u0004")
-    pieces = F.split(F.regexp_replace(plain, F.lit(pattern), F.lit("\u0001$1\u0002$2\u0003")), "\u0001")
+    none = F.array().cast(SPAN_TYPE)
 
     def add(state: Column, piece: Column) -> Column:
         context = F.char_length(F.substring_index(piece, "\u0002", 1))
@@ -49,9 +61,21 @@ def find_spans(text: Column, kind_no: int, pattern: str, least: int, hint: str)
                         F.when(match - context >= least, F.concat(state["spans"], F.array(span)))
                         .otherwise(state["spans"]).alias("spans"))
 
-    none = F.array().cast(SPAN_TYPE)
-    start = F.struct(F.char_length(pieces[0]).alias("at"), none.alias("spans"))
-    found = F.aggregate(F.slice(pieces, 2, F.size(pieces)), start, add, lambda state: state["spans"])
+    def locate(blocks: Column, first: Column) -> Column:
+        """All spans, from those of each block counted from its own start."""
+        def place(block: Column, number: Column) -> Column:
+            before = F.aggregate(F.slice(blocks, 1, number), first, lambda at, earlier: at + earlier["at"])
+            return bind(before, lambda at: F.transform(block["spans"], lambda span: F.struct(
+                (span["start"] + at).alias("start"), span["kind_no"].alias("kind_no"), (span["end"] + at).alias("end"))))
+
+        return F.flatten(F.transform(blocks, place))
+
+    plain = F.translate(text, "\u0001\u0002\u0003", "\u0004\u0004\u0004")
+    marked = F.split(F.regexp_replace(plain, F.lit(pattern), F.lit("\u0001$1\u0002$2\u0003")), "\u0001")
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    found = bind(marked, lambda pieces: bind(
+        F.transform(in_blocks(F.slice(pieces, 2, F.size(pieces))), lambda block: F.aggregate(block, start, add)),
+        lambda blocks: locate(blocks, F.char_length(pieces[0]))))
     return F.when(F.rlike(text, F.lit(hint)), found).otherwise(none)
 
 
@@ -78,15 +102,23 @@ def scan_secrets(docs: DataFrame, ledger_path: str) -> DataFrame:
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
     """The text with each stretch covered by spans replaced by ``mark``."""
-    def cut(state: Column, span: Column) -> Column:
-        apart = (span["start"] >= state["at"])
-        kept = F.concat(state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(apart, kept).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, cut, rest)).otherwise(text)
+    def cut(block: Column) -> Column:
+        """The text from the end of all earlier spans to that of the block's."""
+        def add(state: Column, span: Column) -> Column:
+            start, end = span["start"] - block["at"], span["end"] - block["at"]
+            kept = F.concat(state["out"], F.substring(block["text"], state["at"] + 1, start - state["at"]), F.lit(mark))
+            return F.struct(F.greatest(state["at"], end).alias("at"), F.when(start >= state["at"], kept).otherwise(state["out"]).alias("out"))
+
+        return F.aggregate(block["spans"], F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), add, lambda state: state["out"])
+
+    def frame(block: Column, number: Column) -> Column:
+        reach = lambda n: F.coalesce(F.array_max(F.transform(F.slice(spans, 1, n), lambda s: s["end"])), F.lit(0))
+        return bind(F.struct(reach(number * BLOCK_SPANS).alias("at"), reach((number + 1) * BLOCK_SPANS).alias("to")), lambda part: F.struct(
+            part["at"].alias("at"), F.substring(text, part["at"] + 1, part["to"] - part["at"]).alias("text"), block.alias("spans")))
+
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    parts = F.transform(F.transform(in_blocks(spans), frame), cut)
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(parts, ""), F.substring(text, last + 1, F.char_length(text)))).otherwise(text)
 
 
 def join_spans(spans: Column) -> Column:

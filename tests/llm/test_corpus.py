@@ -334,3 +334,20 @@ def test_shard_report_has_sizes_and_checksums(spark, docs, scratch):
     found = by_id(sharding.shard_documents(spark, f"{scratch}/corpus"))
     assert {k: (r["size"], r["text_crc32"]) for k, r in found.items()} == {
         k: (len(t.encode()) + 16, zlib.crc32(t.encode())) for k, t in TEXTS.items()}
+
+
+def test_many_secrets_in_one_text(spark):
+    """Hundreds of made-up keys and overlapping spans; each is found in place and nothing else is redacted."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("ghijkl é", k=12)) if rng.random() < 0.5 else "".join(rng.choices("0123456789abcdef", k=40)) for _ in range(900)]
+    text = " token=".join(words)
+    found = secret_scan.scan_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), new_run_dir(spark, "t"))
+    row = found.withColumn("text", F.lit(text)).select("spans", secret_scan.redact(F.col("text"), F.col("spans"), "*").alias("left")).first()
+    keys = [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
+    assert [(s["start"], s["end"]) for s in row["spans"] if s["kind_no"] == 2] == keys and len(keys) > 300
+    want, at = "", 0
+    for start, _, end in map(tuple, row["spans"]):
+        if start >= at:
+            want += text[at:start] + "*"
+        at = max(at, end)
+    assert row["left"] == want + text[at:]
