@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnkit.session import work_root
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished rounds.
+
+    It does so once their plans are collected as garbage, which Spark's driver may not do for many rounds.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def connect(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least reachable node, for every node of ``edges`` (``a``, ``b``).
 
@@ -35,6 +43,7 @@ def connect(edges: DataFrame) -> DataFrame:
         small = hang(large)
         small = small.select("b", "least").union(small.select("a", "least")).toDF("a", "b")
         edges = ordered(small).checkpoint()
+        free_shuffles(spark)
         new = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if new == state:
             break
