@@ -52,6 +52,10 @@ JOBS = {
     "prediction-outcomes": monitoring.compare_outcomes,
     "campaign-emails": monitoring.list_campaign_emails,
     "cohort-report": cohorts.publish_cohort_report,
+    "retrain-model": modeling.retrain_monthly,
+    "profile-history": history.build_profile_history,
+    "churn-reasons": scoring.name_churn_reasons,
+    "redelivered-files": landing.list_redelivered_files,
 }
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnkit.functions import as_of_seconds, days_between, parse_time
 from churnkit.schemas import CLEAN_USER_COLUMNS, FEATURE_COLUMNS, REFERENCE_TIME
+from churnkit.session import work_root
 
 ORDER_STAT_COLUMNS = ["order_count", "total_amount", "total_item", "last_transaction"]
 EVENT_STAT_COLUMNS = ["platform", "event_count", "session_count", "last_event"]
@@ -131,12 +132,16 @@ def count_histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame
     Bin i holds lo + (i-1)w <= v < lo + iw with w = (hi - lo) / bins, the maximum
     going to the last bin; when lo = hi every value is in bin 1.  Bin membership
     is decided in exact integer arithmetic.  Only the two bounds reach the driver;
-    the counting is one aggregate, and empty bins are filled from a ``bins``-row
+    the values are reduced to one row each first, and empty bins are filled from a ``bins``-row
     range.
     """
     spark = values.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+    # One row per distinct value, stored, so that the values are read once for both the bounds and the bins.
     v = F.col(column).cast("long")
-    lo, hi = values.agg(F.min(v), F.max(v)).first()
+    counts = values.where(v.isNotNull()).groupBy(v.alias("value")).agg(F.count(F.lit(1)).alias("users")).checkpoint()
+    lo, hi = counts.agg(F.min("value"), F.max("value")).first()
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     if lo is None:
         return grid.select("bin", F.lit(None).cast("double").alias("lower"),
@@ -146,9 +151,8 @@ def count_histogram(values: DataFrame, column: str, bins: int = 30) -> DataFrame
         bin_of = F.lit(1)
     else:
         bin_of = F.least(F.lit(bins).cast("long"),
-                         F.expr(f"(CAST(`{column}` AS BIGINT) - {lo}) * {bins} div {span}") + 1)
-    counted = (values.where(v.isNotNull()).select(bin_of.cast("int").alias("bin"))
-               .groupBy("bin").agg(F.count(F.lit(1)).alias("users")))
+                         F.expr(f"(value - {lo}) * {bins} div {span}") + 1)
+    counted = counts.groupBy(bin_of.cast("int").alias("bin")).agg(F.sum("users").alias("users"))
     width = span / bins
     return (
         grid.join(F.broadcast(counted), "bin", "left")

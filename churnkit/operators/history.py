@@ -84,3 +84,48 @@ def feature_history(orders: DataFrame, events: DataFrame, cutoffs: list[str]) ->
         F.timestamp_seconds("moment").alias("cutoff"), "user_id", "order_count", "total_amount", "total_item",
         "last_transaction", "event_count", "session_count", "last_event",
         days_between(F.col("moment"), "last_event").alias("days_last_event"))
+
+
+def profile_history(snapshots: list[tuple[str, DataFrame]], orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Each user's versions of ``canal``, ``country`` and ``churn``, with the orders and events that fell under each.
+
+    ``snapshots`` are full user tables and when each was taken, as UTC text; of a user's
+    rows in one the greatest value of each column counts.  A version lasts from the snapshot that first shows
+    it until the next one that differs; missing from a snapshot changes nothing.  A user's first
+    version also takes in all earlier orders and events.
+
+    Orders and events are first counted per user and time between snapshots, so
+    that a busy user is reduced to a few rows before anything is joined.
+    """
+    times = [taken for taken, _ in snapshots]
+    taken = F.array(*[_utc(time) for time in times])
+    profile = ["canal", "country", "churn"]
+    seen = None
+    for number, (_, users) in enumerate(snapshots):
+        part = users.where("user_id IS NOT NULL").groupBy("user_id").agg(*[F.max(F.col(c).cast("int") if c == "churn" else F.col(c)).alias(c) for c in profile])
+        part = part.withColumn("number", F.lit(number))
+        seen = part if seen is None else seen.unionByName(part)
+    by_time = Window.partitionBy("user_id").orderBy("number")
+    values = F.struct(*profile)
+    changed = F.lag("number").over(by_time).isNull() | ~F.lag(values).over(by_time).eqNullSafe(values)
+    versions = (seen.withColumn("changed", changed).where("changed").withColumn("until", F.lead("number").over(by_time))
+                .withColumn("begin", F.when(F.lag("number").over(by_time).isNotNull(), F.col("number")).otherwise(-1)))
+
+    def between(at: Column) -> Column:
+        """Which snapshot was the last up to a time; -1 before the first, null without a time."""
+        return F.when(at.isNotNull(), F.size(F.filter(taken, lambda t: t <= at)) - 1)
+
+    bought = orders.groupBy("user_id", between(F.col("creation_date")).alias("period")).agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("amount").cast("bigint").alias("total_amount"))
+    visited = events.groupBy("user_id", between(parse_time("date")).alias("period")).agg(F.count(F.lit(1)).alias("event_count"))
+    activity = bought.unionByName(visited, allowMissingColumns=True).withColumnRenamed("user_id", "active_id")
+    falls = (F.col("user_id") == F.col("active_id")) & (F.col("period") >= F.col("begin")) & (F.col("until").isNull() | (F.col("period") < F.col("until")))
+    totals = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("order_count", "total_amount", "event_count")]
+    return (versions.join(activity, falls, "left").groupBy("user_id", "number", "until", *profile).agg(*totals)
+            .select("user_id", taken[F.col("number")].alias("valid_from"), F.get(taken, F.col("until")).alias("valid_to"), *profile,
+                    "order_count", "total_amount", "event_count"))
+
+
+def _utc(time: str) -> Column:
+    """A UTC text ``yyyy-MM-dd HH:mm:ss`` as a timestamp, whatever the session's time zone."""
+    return F.to_timestamp(F.lit(f"{time}+00:00"), "yyyy-MM-dd HH:mm:ssXXX")

@@ -2,10 +2,10 @@
 
 The weights table has one row per term: the intercept (no feature), a numeric
 term (a feature, no level) or a category term (a feature and the level it
-matches).  A model's terms are few, so they are read once and compiled into
-one SQL expression; that expression runs inside whole-stage code generation and
-is also what the SQL scoring function returns, so both give identical values.
-A weights table too large to inline is scored with joins instead.
+matches).  The score is one SQL expression, whatever the number of terms: the
+intercept and each column's numeric weight stand in it as numbers, and the weight of a
+category's level is looked up in the weights table, which Spark runs as a join.  The SQL scoring
+function returns the same expression, so both give identical values.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from churnkit.schemas import SCORING_FIELDS
 
-# Largest number of terms compiled into a single expression.
-MAX_INLINE_TERMS = 10_000
-
 CARRIED_ONLY = {"user_id"}
 
 
@@ -29,99 +26,74 @@ def _sql_double(value: float) -> str:
     return f"CAST('{float(value)!r}' AS DOUBLE)"
 
 
-def _ref(prefix: str, name: str) -> str:
-    return f"{prefix}`{name}`"
-
-
-def collect_terms(weights: DataFrame, columns: list[str], limit: int = MAX_INLINE_TERMS):
-    """Read the model's terms that apply to ``columns``, at most ``limit`` of them.
+def contributions_sql(weights: DataFrame, columns: list[str], row: str, terms: str) -> dict[str | None, str]:
+    """SQL of what each column adds to the linear score, and the intercept under None; null and unknown values add 0.
 
-    Returns (intercept, numeric terms, category weights by feature and level),
-    or None when there are more terms than ``limit``.
-    """
-    usable = weights.where(
-        F.col("weight").isNotNull()
-        & (F.col("feature").isNull() | F.col("feature").isin([c for c in columns if c not in CARRIED_ONLY]))
-    )
-    rows = usable.select("term", "feature", "level", "weight").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    rows.sort(key=lambda r: (r["term"] is None, r["term"] or ""))
-    intercept = sum(r["weight"] for r in rows if r["feature"] is None)
-    numeric = [(r["feature"], r["weight"]) for r in rows if r["feature"] is not None and r["level"] is None]
-    levels: dict[str, dict[str, float]] = {}
-    for r in rows:
-        if r["feature"] is not None and r["level"] is not None:
-            by_level = levels.setdefault(r["feature"], {})
-            by_level[r["level"]] = by_level.get(r["level"], 0.0) + r["weight"]
-    return intercept, numeric, levels
-
-
-def linear_score_sql(terms, prefix: str = "") -> str:
-    """SQL of the linear score z over columns (or struct fields with ``prefix='s.'``)."""
-    intercept, numeric, levels = terms
-    parts = [_sql_double(intercept)]
-    for feature, weight in numeric:
-        parts.append(f"coalesce(CAST({_ref(prefix, feature)} AS DOUBLE) * {_sql_double(weight)}, CAST(0 AS DOUBLE))")
-    for feature in sorted(levels):
-        branches = " ".join(
-            f"WHEN {_sql_string(level)} THEN {_sql_double(w)}" for level, w in sorted(levels[feature].items()))
-        parts.append(f"coalesce(CASE {_ref(prefix, feature)} {branches} END, CAST(0 AS DOUBLE))")
-    return " + ".join(parts)
-
-
-def prediction_sql(terms, prefix: str = "") -> str:
-    """SQL of the predicted class: 1.0 when the linear score is at least 0, else 0.0."""
-    return f"CASE WHEN ({linear_score_sql(terms, prefix)}) >= 0 THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END"
-
-
-def _score_by_joins(features: DataFrame, weights: DataFrame) -> DataFrame:
-    """Score with joins when the weights are too many to inline.
-
-    Intercept and numeric terms are bounded by the number of feature columns and
-    are inlined; each categorical feature's level weights are joined on the
-    feature's value (Spark broadcasts that side when its measured size allows).
+    ``row`` names the row or struct that holds ``columns``, and ``terms`` the
+    weights table in SQL.  Only totals per column are read here.
     """
-    columns = [c for c in features.columns if c not in CARRIED_ONLY]
-    usable = weights.where(F.col("weight").isNotNull())
-    fixed = usable.where(F.col("level").isNull() & (F.col("feature").isNull() | F.col("feature").isin(columns)))
-    small = collect_terms(fixed, columns)
-    intercept, numeric, _ = small
-    z = F.expr(linear_score_sql((intercept, numeric, {})))
-    cats = [r["feature"] for r in usable.where(F.col("level").isNotNull() & F.col("feature").isin(columns))
-            .select("feature").distinct().collect()]
-    scored = features
-    for i, feature in enumerate(sorted(cats)):
-        w = (usable.where((F.col("feature") == feature) & F.col("level").isNotNull())
-             .groupBy("level").agg(F.sum("weight").alias(f"_w{i}")))
-        scored = scored.join(w, scored[feature] == w["level"], "left").drop("level")
-        z = z + F.coalesce(F.col(f"_w{i}"), F.lit(0.0))
-    pred = F.when(z >= 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    return scored.select(pred.alias("churn_prediction"), *[features[c] for c in features.columns])
-
-
-def score_fixed(features: DataFrame, weights: DataFrame, limit: int = MAX_INLINE_TERMS) -> DataFrame:
+    inputs = [c for c in columns if c not in CARRIED_ONLY]
+    usable = weights.where(F.col("weight").isNotNull() & (F.col("feature").isNull() | F.col("feature").isin(inputs)))
+    by_level = (F.col("feature").isNotNull() & F.col("level").isNotNull()).alias("by_level")
+    totals = usable.groupBy("feature", by_level).agg(F.sum("weight").alias("weight")).collect()
+    parts: dict[str | None, list[str]] = {}
+    for total in sorted(totals, key=lambda t: (t["feature"] or "", t["by_level"])):
+        feature, value = total["feature"], f"{row}.`{total['feature']}`"
+        if feature is None:
+            part = _sql_double(total["weight"])
+        elif total["by_level"]:
+            part = (f"coalesce((SELECT sum(weight) FROM {terms} AS t WHERE t.feature = {_sql_string(feature)} "
+                    f"AND t.level = CAST({value} AS STRING)), CAST(0 AS DOUBLE))")
+        else:
+            part = f"coalesce(CAST({value} AS DOUBLE) * {_sql_double(total['weight'])}, CAST(0 AS DOUBLE))"
+        parts.setdefault(feature, []).append(part)
+    return {feature: " + ".join(found) for feature, found in parts.items()}
+
+
+def prediction_sql(weights: DataFrame, columns: list[str], row: str, terms: str) -> str:
+    """SQL of the predicted class: 1.0 when the linear score is at least 0, else 0.0 (see :func:`contributions_sql`)."""
+    score = " + ".join(contributions_sql(weights, columns, row, terms).values()) or "0"
+    return f"CASE WHEN {score} >= 0 THEN CAST(1 AS DOUBLE) ELSE CAST(0 AS DOUBLE) END"
+
+
+def score_fixed(features: DataFrame, weights: DataFrame) -> DataFrame:
     """``churn_prediction`` (1.0 when the linear score is at least 0) ahead of every feature column."""
-    terms = collect_terms(weights, features.columns, limit)
-    if terms is None:
-        return _score_by_joins(features, weights)
-    return features.select(F.expr(prediction_sql(terms)).alias("churn_prediction"), *features.columns)
+    prediction = prediction_sql(weights, features.columns, "f", "{terms}")
+    return features.sparkSession.sql(f"SELECT {prediction} AS churn_prediction, f.* FROM {{features}} AS f", features=features, terms=weights)
 
 
 def register_scoring_function(spark: SparkSession, name: str, weights: DataFrame, features: DataFrame,
-                              fields: list[str] = SCORING_FIELDS, limit: int = MAX_INLINE_TERMS) -> str:
+                              fields: list[str] = SCORING_FIELDS) -> str:
     """Register SQL function ``name(struct) -> double`` returning the fixed model's class.
 
-    The struct carries ``fields`` typed as in ``features``; it is the same
-    expression :func:`score_fixed` evaluates, so both agree row for row.
+    The struct carries ``fields`` typed as in ``features``.  The function looks
+    levels up in the session view ``<name>_terms``, which holds ``weights``.
     """
-    terms = collect_terms(weights, fields, limit)
-    if terms is None:
-        raise ValueError(f"the weights table has more than {limit} terms; score it with score_fixed")
+    weights.createOrReplaceTempView(f"{name}_terms")
     types = {f.name: f.dataType.simpleString() for f in features.schema.fields}
     struct_type = ", ".join(f"`{f}`: {types[f]}" for f in fields)
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRUCT<{struct_type}>) "
-        f"RETURNS DOUBLE RETURN {prediction_sql(terms, 's.')}"
+        f"RETURNS DOUBLE RETURN {prediction_sql(weights, fields, 's', f'`{name}_terms`')}"
     )
     return name
+
+
+def explain_scores(rows: DataFrame, weights: DataFrame, inputs: list[str], most: int = 3, least_effect: float = 1e-6) -> DataFrame:
+    """Every row's ``user_id``, ``churn_probability`` and ``reasons``: the inputs that raise its score most above the average.
+
+    An input's effect is what it adds to the linear score, less the mean of that over
+    all rows.  Up to ``most`` inputs with an effect above ``least_effect`` are named, the
+    greatest first, equal ones by name.
+    """
+    parts = contributions_sql(weights, inputs, "f", "{terms}")
+    intercept = parts.pop(None, "CAST(0 AS DOUBLE)")
+    columns = ", ".join(["f.user_id", f"{intercept} AS `_intercept`", *[f"{sql} AS `{name}`" for name, sql in parts.items()]])
+    added = rows.sparkSession.sql(f"SELECT {columns} FROM {{rows}} AS f", rows=rows, terms=weights)
+    if parts:
+        means = added.agg(*[F.avg(f"`{name}`").alias(name) for name in parts]).first()
+    # Rounding keeps the order of equal effects free of the last digits of sums.
+    effects = [F.struct((-F.round(F.col(f"`{name}`") - F.lit(means[name] or 0.0), 9)).alias("less"), F.lit(name).alias("name")) for name in parts]
+    found = F.filter(F.array(*effects), lambda e: e["less"] < -least_effect) if parts else F.array().cast("array<struct<less:double,name:string>>")
+    score = sum((F.col(f"`{name}`") for name in parts), F.col("_intercept"))
+    return added.select("user_id", (1 / (1 + F.exp(-score))).alias("churn_probability"), F.slice(F.array_sort(found), 1, most)["name"].alias("reasons"))

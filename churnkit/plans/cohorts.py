@@ -39,9 +39,7 @@ def publish_cohort_report(spark: SparkSession, data_dir: str, schema: str = "def
     """Store the cleaned users and orders, and publish view ``cohort_report`` over them in ``schema``.
 
     It holds users, buyers, spending and churn per sign-up month and country, from
-    the tables' current rows.  Spark keeps a table's file list for as long as a
-    session lives: another session that has read the view before runs ``REFRESH
-    TABLE`` on ``silver_users`` and ``silver_orders`` to see later changes.
+    the tables' current rows: sessions that are already open see a replaced table at their next read.
     """
     build_silver_users(spark, data_dir)
     build_silver_orders(spark, data_dir)

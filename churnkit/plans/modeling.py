@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from churnkit.operators import model as ml
 from churnkit.plans.features import CHURN_FEATURES_SQL, build_churn_features
 from churnkit.schemas import FEATURE_COLUMNS
-from churnkit.session import new_run_dir, work_root
+from churnkit.session import work_root
+from churnkit.sources.model_versions import ModelVersions
 from churnkit.sources.tables import replace_table
 
 PREDICTIONS_TABLE = "churn_predictions"
@@ -31,11 +32,11 @@ def select_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_save_model(spark: SparkSession, data_dir: str, seed: int = 0,
-                         budget_seconds: float = ml.DEFAULT_BUDGET_SECONDS) -> DataFrame:
-    """Train on the capped training set, save the best model, and score every feature row."""
+                         budget_seconds: float = ml.DEFAULT_BUDGET_SECONDS, path: str | None = None) -> DataFrame:
+    """Train on the capped training set, publish the best model where scoring looks for it, and score every feature row."""
     features = build_churn_features(spark, data_dir)
     trained = ml.train_churn_model(ml.training_set(features, ml.DEFAULT_MAX_ROWS, seed), seed, budget_seconds)
-    trained.model.save(new_run_dir(spark, "churn-model"))
+    ModelVersions(spark, path or default_model_path(spark)).publish(trained.model)
     scored = ml.predict(trained.model, features)
     return scored.select("user_id", "churn", "churn_prediction", "churn_probability")
 
@@ -57,6 +58,21 @@ def score_with_model(spark: SparkSession, data_dir: str, path: str | None = None
     return replace_table(scored.select("churn_prediction", *FEATURE_COLUMNS), PREDICTIONS_TABLE)
 
 
+def retrain_monthly(spark: SparkSession, data_dir: str, path: str | None = None, seed: int = 0,
+                    budget_seconds: float = ml.DEFAULT_BUDGET_SECONDS) -> DataFrame:
+    """Train on every labelled feature row, publish the next model version, and store each row's prediction from it.
+
+    ``path`` is the folder of the model's versions.  The version is published only
+    once it is saved in full, and the predictions come from the published version as loaded back.
+    """
+    features = build_churn_features(spark, data_dir)
+    versions = ModelVersions(spark, path or default_model_path(spark))
+    number = versions.publish(ml.train_churn_model(ml.training_set(features, None), seed, budget_seconds).model)
+    scored = ml.predict(versions.load(number), features)
+    return replace_table(scored.select("user_id", "churn", "churn_prediction", "churn_probability",
+                                       F.lit(number).alias("model_version")), PREDICTIONS_TABLE)
+
+
 def evaluate_model(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Held-out quality of the classifier trained on the uncapped training set."""
     features = build_churn_features(spark, data_dir)

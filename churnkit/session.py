@@ -91,3 +91,13 @@ def list_data_files(spark: SparkSession, path: str) -> list[str]:
         if status.isFile() and not name.startswith(("_", ".")):
             names.append(name)
     return sorted(names)
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, none where it doesn't exist."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory())

@@ -6,8 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from churnkit.session import delete_path
 
-def _ensure_database(spark: SparkSession, name: str) -> None:
+
+def ensure_database(spark: SparkSession, name: str) -> None:
+    """Create the schema of ``schema.table`` if it is missing."""
     parts = name.split(".")
     if len(parts) == 2:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{parts[0]}`")
@@ -25,24 +28,39 @@ def table_kind(spark: SparkSession, name: str) -> str | None:
     return (spark.catalog.getTable(name).tableType or "").upper() or None
 
 
-def replace_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+#: Version folders written by this process, by table, oldest first.
+_written: dict[str, list[str]] = {}
+
+
+def replace_table(df: DataFrame, name: str, keep_versions: int = 10) -> DataFrame:
     """Create or fully replace table ``name`` with the rows of ``df``; return the stored table.
 
-    The new version is written to a fresh folder first and the catalog entry is
-    then pointed at it, so readers of the previous version are never disturbed,
-    the source may even read the table it replaces, and no earlier folder is
-    deleted (old versions are left to the warehouse's retention).  A managed
-    table of that name is replaced in place, the catalog's own way.
+    Every version is a Parquet folder of its own, and the catalog's entry ``name`` is a
+    view that points to the current one.  The new version is complete before
+    the entry is changed, in one step, so a reader never meets a missing or half-written table, whatever
+    columns change, and sessions already open see the new rows at their next read.  A query may
+    replace a table that it reads.  Of the versions that this process wrote, the
+    last ``keep_versions`` stay readable and older ones are deleted; those of
+    other processes are left to the warehouse's retention.
+
+    A managed table of that name is replaced in place, the catalog's own way.
     """
     spark = df.sparkSession
-    _ensure_database(spark, name)
-    if table_kind(spark, name) == "MANAGED":
-        df.write.mode("overwrite").format(fmt).saveAsTable(name)
+    ensure_database(spark, name)
+    kind = table_kind(spark, name)
+    if kind == "MANAGED":
+        df.write.mode("overwrite").format("parquet").saveAsTable(name)
         return spark.table(name)
     path = fresh_table_path(spark, name)
-    df.write.format(fmt).save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt, schema=df.schema)
+    df.write.parquet(path)
+    if kind is not None and kind != "VIEW":
+        spark.sql(f"DROP TABLE {quoted(name)}")
+        kind = None
+    spark.sql(f"{'ALTER' if kind else 'CREATE'} VIEW {quoted(name)} AS SELECT * FROM parquet.`{path}`")
+    written = _written.setdefault(f"{spark.sparkContext.applicationId} {name}", [])
+    written.append(path)
+    while len(written) > max(1, keep_versions):
+        delete_path(spark, written.pop(0))
     return spark.table(name)
 
 
@@ -69,7 +87,7 @@ def publish_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
 
 def publish_shared_view(spark: SparkSession, name: str, sql: str) -> DataFrame:
     """Publish a SQL query over stored tables as view ``schema.name`` for all sessions of the catalog."""
-    _ensure_database(spark, name)
+    ensure_database(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {quoted(name)} AS {sql}")
     return spark.table(name)
 

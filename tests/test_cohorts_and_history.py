@@ -9,7 +9,8 @@ from churnkit.sources.tables import replace_table
 
 def test_cohort_report_follows_its_tables_in_other_sessions(spark, test_data):
     publish_cohort_report(spark, f"{test_data}/sf0.001", "reports")
-    read = lambda: spark.newSession().table("reports.cohort_report").selectExpr("sum(users)", "sum(buyers)").first()
+    other = spark.newSession()
+    read = lambda: other.table("reports.cohort_report").selectExpr("sum(users)", "sum(buyers)").first()
     assert read()[1] > 0
     replace_table(spark.table("silver_users").where("user_id IS NOT NULL").limit(1), "silver_users")
     assert read()[0] == 1

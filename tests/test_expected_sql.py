@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from churnkit.plans import checks, cleaning, cohorts, events, features, history, modeling, monitoring, scoring
+from churnkit.plans import checks, cleaning, cohorts, events, features, history, landing, modeling, monitoring, scoring
 
 CASES = {
     "clean_users": (cleaning.build_silver_users, cleaning.CLEAN_USERS_SQL),
@@ -33,13 +33,16 @@ CASES = {
     "training_set": (modeling.select_training_rows, modeling.TRAINING_SET_SQL),
     "order_attribution": (history.attribute_orders, history.ORDER_ATTRIBUTION_SQL),
     "feature_history": (history.build_feature_history, history.FEATURE_HISTORY_SQL),
+    "profile_history": (history.build_profile_history, history.PROFILE_HISTORY_SQL),
+    "churn_reasons": (scoring.name_churn_reasons, scoring.CHURN_REASONS_SQL),
+    "redelivered_files": (landing.list_redelivered_files, landing.REDELIVERED_FILES_SQL),
     "prediction_drift": (monitoring.compare_predictions, monitoring.PREDICTION_DRIFT_SQL),
     "input_drift": (monitoring.compare_inputs, monitoring.INPUT_DRIFT_SQL),
     "prediction_outcomes": (monitoring.compare_outcomes, monitoring.PREDICTION_OUTCOMES_SQL),
     "campaign_emails": (monitoring.list_campaign_emails, monitoring.CAMPAIGN_EMAILS_SQL),
     "cohort_report": (cohorts.publish_cohort_report, cohorts.COHORT_REPORT_SQL),
 }
-TABLES = ["shop_users", "shop_orders", "app_events", "churn_weights", "churn_predictions_feb", "churn_predictions_mar"]
+TABLES = ["shop_users", "shop_orders", "app_events", "churn_weights", "churn_predictions_feb", "churn_predictions_mar", "landing_lines"]
 
 
 def normalize(pdf):

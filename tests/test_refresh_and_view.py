@@ -1,11 +1,14 @@
 """The whole refresh is idempotent, and the published view follows its tables."""
 
+import threading
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from churnkit.operators.clean import clean_events, clean_orders, clean_users
 from churnkit.plans.features import features_view_sql
 from churnkit.plans.refresh import refresh_all
 from churnkit.schemas import EVENTS_RAW, ORDERS_RAW, USERS_RAW
+from churnkit.session import path_exists
 from churnkit.sources.files import write_raw_folders
 from churnkit.sources.tables import publish_view, replace_table
 from churnkit.streaming.ingest import BronzeTable
@@ -59,3 +62,30 @@ def test_replace_keeps_previous_version_readable(spark):
     assert sorted(r["n"] for r in first.collect()) == sorted(r["n"] for r in old_rows) == [1, 2]
     replace_table(spark.table("versioned_test").selectExpr("n + 1 AS n"), "versioned_test")
     assert [r["n"] for r in spark.table("versioned_test").collect()] == [4]
+
+
+def test_readers_never_miss_a_table_that_is_replaced(spark):
+    """Another open session reads in a loop while the table changes rows and columns; it only ever sees whole versions."""
+    replace_table(spark.range(1).selectExpr("id", "0 AS version"), "swapped_test")
+    other, seen, stop = spark.newSession(), [], threading.Event()
+
+    def read():
+        while not stop.is_set():
+            seen.append({tuple(sorted(r.asDict())): r["version"] for r in other.table("swapped_test").collect()})
+
+    with ThreadPoolExecutor(1) as pool:
+        reading = pool.submit(read)
+        for version in range(1, 8):
+            extra = ["'x' AS note"] if version % 2 else []
+            replace_table(spark.range(version + 1).selectExpr("id", f"{version} AS version", *extra), "swapped_test", keep_versions=6)
+            assert other.table("swapped_test").count() == version + 1
+        stop.set()
+        reading.result()
+    assert len(seen) > 3 and all(len(rows) == 1 for rows in seen)
+
+
+def test_old_versions_go_after_the_stated_number(spark):
+    kept = [replace_table(spark.range(n), "retained_test", keep_versions=2) for n in range(1, 5)]
+    assert [kept[2].count(), kept[3].count()] == [3, 4]
+    folders = [kept[n].inputFiles()[0].rsplit("/", 1)[0] for n in range(4)]
+    assert [path_exists(spark, folder) for folder in folders] == [False, False, True, True]

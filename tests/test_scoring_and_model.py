@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from churnkit.operators import model as ml
 from churnkit.operators.scoring import register_scoring_function, score_fixed
 from churnkit.schemas import SCORING_FIELDS
+from churnkit.plans.modeling import retrain_monthly
 from churnkit.session import new_run_dir
+from churnkit.sources.model_versions import ModelVersions
 
 WEIGHTS = [
     ("intercept", None, None, -0.5), ("age_group", "age_group", None, 0.2), ("gender", "gender", None, -0.4),
@@ -56,16 +58,54 @@ def features(spark):
 
 def test_fixed_scores_match_brute_force(spark, features):
     weights = spark.createDataFrame(WEIGHTS, "term string, feature string, level string, weight double")
-    inline = {r["user_id"]: r["churn_prediction"] for r in score_fixed(features, weights).collect()}
-    joined = {r["user_id"]: r["churn_prediction"] for r in score_fixed(features, weights, limit=1).collect()}
+    got = {r["user_id"]: r["churn_prediction"] for r in score_fixed(features, weights).collect()}
     expected = {r["user_id"]: brute_force(r) for r in features.collect()}
-    assert inline == expected and joined == expected
+    assert got == expected
     register_scoring_function(spark, "predict_test", weights, features)
     features.createOrReplaceTempView("scoring_input")
     sql = spark.sql(f"SELECT user_id, predict_test(struct({', '.join(SCORING_FIELDS)})) AS p FROM scoring_input")
     assert {r["user_id"]: r["p"] for r in sql.collect()} == expected
 
 
+def test_table_and_function_agree_on_many_terms(spark):
+    """50,000 levels of one category; neither way of scoring has a limit."""
+    weights = spark.range(50_000).selectExpr("concat('l', id) AS term", "'canal' AS feature", "concat('level ', id) AS level", "id % 7 - 3.0D AS weight")
+    weights = weights.unionByName(spark.createDataFrame([("i", None, None, 0.5), ("n", "gender", None, -1.0)], "term string, feature string, level string, weight double"))
+    rows = spark.range(60_000).selectExpr("concat('u', id) AS user_id", "concat('level ', id) AS canal", "CAST(id % 2 AS INT) AS gender")
+    scored = score_fixed(rows, weights)
+    register_scoring_function(spark, "predict_many", weights, rows, ["user_id", "canal", "gender"])
+    scored.createOrReplaceTempView("scored_many")
+    row = spark.sql("""SELECT count(*) AS n, count_if(churn_prediction != predict_many(struct(user_id, canal, gender))) AS differ,
+        count_if(churn_prediction != IF(0.5 - gender + IF(substr(canal, 7) < 50000, substr(canal, 7) % 7 - 3, 0) >= 0, 1, 0)) AS wrong FROM scored_many""").first()
+    assert tuple(row) == (60_000, 0, 0)
+
+
+def test_failed_run_leaves_the_current_model_version(spark, features, monkeypatch):
+    trained = ml.train_churn_model(features.limit(400), budget_seconds=0).model
+    versions = ModelVersions(spark, new_run_dir(spark, "versions-test"))
+    assert versions.current() is None
+    assert versions.publish(trained) == 1 and versions.current() == 1
+
+    class Broken:
+        def save(self, path):
+            trained.stages[0].save(path)
+            raise OSError("the disk is full")
+
+    with pytest.raises(OSError):
+        versions.publish(Broken())
+    assert versions.current() == 1 and versions.numbers() == [1, 2]
+    assert versions.publish(trained) == 3 and versions.current() == 3
+    assert versions.load(3).stages
+
+
+def test_monthly_retraining_publishes_and_scores_every_row(spark, test_data):
+    folder = new_run_dir(spark, "monthly-test")
+    runs = [retrain_monthly(spark, f"{test_data}/sf0.001", folder, budget_seconds=0) for _ in range(2)]
+    assert [{r["model_version"] for r in run.collect()} for run in runs] == [{1}, {2}]
+    assert runs[1].count() == spark.table("churn_features").count()
+    assert runs[1].where("churn_probability NOT BETWEEN 0 AND 1 OR churn_prediction NOT IN (0, 1)").count() == 0
+
+
 def test_training_set_cap(features):
     assert ml.training_set(features, 100).count() == 100
     assert ml.training_set(features, None).count() == 1500
