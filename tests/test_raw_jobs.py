@@ -30,7 +30,7 @@ def test_inferred_schemas(spark, test_data):
 def test_command_line_runs_a_job(spark, test_data, capsys):
     from churnkit.__main__ import JOBS, main
 
-    assert "churn-features" in JOBS and len(JOBS) == 39
+    assert "churn-features" in JOBS and len(JOBS) == 43
     main(["order-histogram", f"{test_data}/sf0.001", "--rows", "3"])
     out = capsys.readouterr().out
     assert "bin" in out and "users" in out
