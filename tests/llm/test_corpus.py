@@ -73,23 +73,48 @@ def roots(ids, linked):
     return {k: top(k) for k in ids}
 
 
-def test_similar_sets_link(spark, docs, no_docs):
+def similar_by_force(texts):
+    """Number of shingles, least connected id and number of links of each text, from all pairs."""
     sets = {}
-    for k, text in TEXTS.items():
+    for k, text in texts.items():
         words = WORDS.findall(lower(text))
         sets[k] = {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
     pairs = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
              and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
-    expected = roots(sets, pairs)
+    links, connected = Counter(k for pair in pairs for k in pair), roots(sets, pairs)
+    return {k: (len(sets[k]), connected[k], links[k]) for k in sets}
+
+
+def similar_by_join(spark, docs):
     found = by_id(set_join.join_similar(docs, new_run_dir(spark, "t")))
-    assert {k: (r["n_shingles"], r["component_id"]) for k, r in found.items()} == {k: (len(sets[k]), expected[k]) for k in sets}
+    return {k: (r["n_shingles"], r["component_id"], r["n_links"]) for k, r in found.items()}
+
+
+def test_similar_sets_link(spark, docs, no_docs):
+    assert similar_by_join(spark, docs) == similar_by_force(TEXTS)
     assert set_join.join_similar(no_docs, new_run_dir(spark, "t")).count() == 0
 
 
-def test_blocks_of_a_large_family_connect(spark, docs, monkeypatch):
-    whole = by_id(set_join.join_similar(docs, new_run_dir(spark, "t")))
+def test_links_between_blocks(spark, docs, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_SETS", 5)
-    assert by_id(set_join.join_similar(docs, new_run_dir(spark, "t"))) == whole
+    assert similar_by_join(spark, docs) == similar_by_force(TEXTS)
+
+
+def test_pages_built_from_shared_passages(spark, monkeypatch):
+    """Such pages form one large family, which is compared by common passage instead of as a whole."""
+    rng = random.Random(8)
+    passages = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(30)) for _ in range(40)]
+    pages = [rng.sample(passages, 12) for _ in range(150)]
+    pages += [page[:-1] + [rng.choice(passages)] for page in pages[:40]] + [page[:-1] for page in pages[:20]]
+    texts = {k: "\n".join(page) for k, page in enumerate(pages)}
+    expected = similar_by_force(texts)
+    assert sum(links > 0 for _, _, links in expected.values()) > 60
+    table = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(3)
+    table = table.union(table.where("doc_id = 0").selectExpr("doc_id + 1000", "text")).cache()
+    expected = similar_by_force(texts | {1000: texts[0]})
+    for sets in (1024, 8):
+        monkeypatch.setattr(set_join, "BLOCK_SETS", sets)
+        assert similar_by_join(spark, table) == expected
 
 
 def test_components_of_a_chain_and_a_star(spark):
