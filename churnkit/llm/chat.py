@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from churnkit.plans.inputs import read_source
 
-SEGMENT_TURNS = 512
+#: A marker's beginning within a text, with the backslashes that it already has.
+MARKER = r"<(\\*)\|"
 
 
-def keep_longest_snapshots(turns: DataFrame) -> DataFrame:
+def keep_longest_snapshots(turns: DataFrame, segment_turns: int = 512) -> DataFrame:
     """The turns of conversations that no longer conversation begins with, equal ones once.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; the order within
@@ -25,12 +26,12 @@ def keep_longest_snapshots(turns: DataFrame) -> DataFrame:
     place from 0.  An empty table gives an empty result.
 
     The fingerprint of the first turns is the XOR of their hashes, each taken
-    over place and content.  It is summed within segments of turns, then over the
+    over place and content.  It is summed within segments of ``segment_turns`` turns, then over the
     segments, so that a very long conversation is spread over many tasks.
     """
     content = ["turn", "role", "text"]
     turns = turns.select("conv_id", *content).distinct()
-    turns = turns.withColumn("segment", F.coalesce(F.floor(F.col("turn") / SEGMENT_TURNS), F.lit(-1)))
+    turns = turns.withColumn("segment", F.coalesce(F.floor(F.col("turn") / segment_turns), F.lit(-1)))
     whole = Window.partitionBy("conv_id").orderBy("segment")
     inside = Window.partitionBy("conv_id", "segment").orderBy(*content)
 
@@ -67,15 +68,25 @@ def _on_segment() -> Column:
     return F.col("conv_id").eqNullSafe(F.col("same_id")) & (F.col("segment") == F.col("same_segment"))
 
 
-def render_chats(turns: DataFrame) -> DataFrame:
+def escape_markers(text: Column) -> Column:
+    """The text with a backslash put into every ``<|``, so that no text can pass for a turn of its own.
+
+    Taking one backslash out of every ``<\\|``, ``<\\\\|`` and so on gives the text back.
+    """
+    return F.regexp_replace(text, MARKER, r"<\\$1|")
+
+
+def render_chats(turns: DataFrame, segment_turns: int = 512) -> DataFrame:
     """The longest snapshots as text: ``conv_id``, ``segment``, ``n_turns`` and ``chat``.
 
     Every turn is written as ``<|role|>``, its text and ``<|end|>`` on lines of
     their own.  A missing role is written as ``unknown``, a missing text as an
-    empty one.  Conversations of more than 512 turns continue in further segments.
+    empty one.  Markers within a role or a text are escaped.  Conversations of more than
+    ``segment_turns`` turns continue in further segments.
     """
-    line = F.concat(F.lit("<|"), F.coalesce("role", F.lit("unknown")), F.lit("|>\n"), F.coalesce("text", F.lit("")), F.lit("\n<|end|>\n"))
-    placed = keep_longest_snapshots(turns).select("conv_id", "segment", F.struct("place", line.alias("line")).alias("part"))
+    line = F.concat(F.lit("<|"), escape_markers(F.coalesce("role", F.lit("unknown"))), F.lit("|>\n"),
+                    escape_markers(F.coalesce("text", F.lit(""))), F.lit("\n<|end|>\n"))
+    placed = keep_longest_snapshots(turns, segment_turns).select("conv_id", "segment", F.struct("place", line.alias("line")).alias("part"))
     return (placed.groupBy("conv_id", "segment").agg(F.array_sort(F.collect_list("part")).alias("parts"))
             .select("conv_id", "segment", F.size("parts").cast("long").alias("n_turns"),
                     F.array_join(F.col("parts.line"), "").alias("chat")))
