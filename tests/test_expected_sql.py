@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from churnkit.plans import checks, cleaning, cohorts, events, features, history, landing, modeling, monitoring, scoring
+from churnkit.plans import checks, cleaning, cohorts, events, features, history, identities, landing, modeling, monitoring, scoring
 
 CASES = {
     "clean_users": (cleaning.build_silver_users, cleaning.CLEAN_USERS_SQL),
@@ -40,6 +40,7 @@ CASES = {
     "input_drift": (monitoring.compare_inputs, monitoring.INPUT_DRIFT_SQL),
     "prediction_outcomes": (monitoring.compare_outcomes, monitoring.PREDICTION_OUTCOMES_SQL),
     "campaign_emails": (monitoring.list_campaign_emails, monitoring.CAMPAIGN_EMAILS_SQL),
+    "customer_identities": (identities.link_customers, identities.CUSTOMER_IDENTITIES_SQL),
     "cohort_report": (cohorts.publish_cohort_report, cohorts.COHORT_REPORT_SQL),
 }
 TABLES = ["shop_users", "shop_orders", "app_events", "churn_weights", "churn_predictions_feb", "churn_predictions_mar", "landing_lines"]
