@@ -10,8 +10,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from churnkit.llm import (chat, components, licenses, mixing, near_vectors, packing, quality, secret_scan, set_join,
+from churnkit.llm import (chat, licenses, mixing, near_vectors, packing, quality, secret_scan, set_join,
                           sharding, token_counts)
+from churnkit.operators import components
 from churnkit.session import new_run_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
