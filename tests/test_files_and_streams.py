@@ -7,6 +7,7 @@ import uuid
 from churnkit.schemas import EVENTS_RAW, USERS_RAW
 from churnkit.session import list_data_files
 from churnkit.sources.files import read_csv_folder, read_raw_folder, write_csv_folder, write_json_folder
+from churnkit.sources.tables import replace_table
 from churnkit.streaming.ingest import BronzeTable
 from churnkit.streaming.landing_stream import LandingStream
 from churnkit.sources.landing import landing_records, landing_rejects
@@ -189,6 +190,18 @@ def test_restarted_landing_stream_keeps_its_rows(spark, scratch):
     assert ids() == ["u1", "u2", "u3"] and spark.table("restarted_quarantine").count() == 1
 
 
+def test_streams_take_over_names_of_replaced_tables(spark, scratch):
+    for name in ("taken_quarantine", "taken_users", "taken_bronze"):
+        replace_table(spark.range(3), name)
+    root = pathlib.Path(scratch, "taken")
+    (root / "raw_data/users").mkdir(parents=True)
+    (root / "raw_data/users/a.json").write_text('{"id":"u1"}\n{"id":\n')
+    tables = {e: f"taken_{e}" for e in ("users", "orders", "events")}
+    LandingStream(spark, str(root), tables, "taken_quarantine", "taken_files").run()
+    assert [spark.table(name).count() for name in ("taken_users", "taken_quarantine")] == [1, 1]
+    assert BronzeTable(spark, "users", str(root / "raw_data/users"), "taken_bronze").run().count() == 2
+
+
 def test_line_breaks_in_events_survive(spark, scratch):
     row = ("u\n1", "e\r1", "i\r\nos", "d", 'a"b', "s,1", "https://x.example/p")
     events = spark.createDataFrame([row], EVENTS_RAW)
