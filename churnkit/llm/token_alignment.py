@@ -25,6 +25,8 @@ from churnkit.session import new_run_dir
 
 #: Texts are aligned in chunks of about so many characters, a longer text alone.
 CHUNK_CHARS = 2 << 20
+#: A chunk is a row of several MB.  Parquet files are written and read many rows at once, so each holds only a few.
+CHUNKS_PER_FILE = 4
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 CHUNKS = ("chunk bigint, pairs array<bigint>, held array<int>, doc_id {0}, "
           + ", ".join(f"{name} array<bigint>" for name in COUNTS)
@@ -212,7 +214,8 @@ def align_corpus(docs: DataFrame, byte_level_path: str, pieces_path: str, work_d
     back unchanged, has no tokens.  Every row counts as a document, repeated ones too.
     """
     spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
-    align_chunks(docs, read_vocabulary(byte_level_path), read_vocabulary(pieces_path)).write.parquet(f"{work_dir}/chunks")
+    aligned = align_chunks(docs, read_vocabulary(byte_level_path), read_vocabulary(pieces_path))
+    aligned.write.option("maxRecordsPerFile", CHUNKS_PER_FILE).parquet(f"{work_dir}/chunks")
     chunks = spark.read.parquet(f"{work_dir}/chunks")
 
     held = chunks.select(F.explode(F.arrays_zip("pairs", "held")).alias("x")).groupBy(F.col("x.pairs").alias("pair")).agg(F.sum("x.held").alias("n_docs"))

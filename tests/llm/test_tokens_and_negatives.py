@@ -95,6 +95,15 @@ def aligned_by_hand(texts, a_library, b_library):
     return found
 
 
+def test_files_of_aligned_chunks_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(token_alignment, "CHUNK_CHARS", 1)
+    docs, work = spark.range(40).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text")).coalesce(1), new_run_dir(spark, "t")
+    texts, _ = token_alignment.align_corpus(docs, "byte_bpe_50k.json", "piece_bpe_32k.model", work)
+    assert texts.where("n_links > 0").count() == 40
+    files = spark.read.parquet(f"{work}/chunks").groupBy("_metadata.file_path").count().collect()
+    assert [r["count"] for r in files] == [4] * 10
+
+
 def test_alignment_equals_plain_python(spark, docs, library):
     a_library = tokenizers.Tokenizer.from_str(read_vocabulary("byte_bpe_50k.json").decode())
     a_library.encode_special_tokens = True
