@@ -202,6 +202,25 @@ def test_streams_take_over_names_of_replaced_tables(spark, scratch):
     assert BronzeTable(spark, "users", str(root / "raw_data/users"), "taken_bronze").run().count() == 2
 
 
+def test_landing_stream_keeps_a_batch_in_few_files(spark, scratch):
+    root, run = pathlib.Path(scratch, "compact"), f"{scratch}/compact-tables"
+    for entity in ("users", "orders"):
+        (root / "raw_data" / entity).mkdir(parents=True)
+        for k in range(20):
+            (root / "raw_data" / entity / f"{k}.json").write_text(f'{{"id":"{entity}{k}"}}\n' * 5)
+    tables = {e: f"compact_{e}" for e in ("users", "orders", "events")}
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        LandingStream(spark, str(root), tables, "compact_quarantine", "compact_files", run_dir=run).run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert spark.table("compact_users").count() == 100
+    # Lines stay in the partitions they were read in, a few files each, and are not spread over shuffle partitions.
+    read_in = spark.read.text(f"{root}/raw_data/*").rdd.getNumPartitions()
+    assert len(list(pathlib.Path(run).glob("compact_users/*/*.parquet"))) <= read_in
+
+
 def test_line_breaks_in_events_survive(spark, scratch):
     row = ("u\n1", "e\r1", "i\r\nos", "d", 'a"b', "s,1", "https://x.example/p")
     events = spark.createDataFrame([row], EVENTS_RAW)
